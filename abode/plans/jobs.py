@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import dataset_folder
-from ..operators import boxes, comparables, model, pois
+from ..functions import geo
+from ..operators import boxes, comparables, pois, streets, updates
 from ..sources import extracts, postcodes, sales
 from ..sources.writes import overwrite, write_once
-from . import valuation
+from . import audits, maps, valuation
 from .inputs import Inputs
 
 
@@ -220,3 +221,100 @@ def value_requests(spark: SparkSession, folder: str) -> DataFrame:
 def valuation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return valuation.valuation_backtest(i.sales, i.postcodes, i.features)
+
+
+def value_requests_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Value the request feed against the sales as changed by the monthly updates."""
+    i = Inputs(spark, folder)
+    current = updates.current_sales_with_ids(i.sales, i.raw("price_paid_updates"))
+    return valuation.value_requests(i.requests, current, i.postcodes, i.features)
+
+
+# ---------------------------------------------------------------- maps
+
+
+def street_edges(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return streets.street_edges(i.requests, i.street_vertices)
+
+
+def map_layers(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return maps.map_layers(i.requests, i.sales, i.postcodes, i.features)
+
+
+def project_postcodes(spark: SparkSession, folder: str) -> DataFrame:
+    pc = Inputs(spark, folder).postcodes.where(postcodes.has_grid_reference())
+    x, y = geo.project_xy(F.col("longitude"), F.col("latitude"))
+    return pc.select(F.col("db_id").alias("postcode_db_id"), "postcode", x.alias("x"), y.alias("y"))
+
+
+def project_feature_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    f = Inputs(spark, folder).features
+    lists = f.select("osm_type", "feature_id", F.posexplode("coordinates").alias("list_no", "vertices"))
+    verts = lists.select(
+        "osm_type", "feature_id", "list_no", F.posexplode("vertices").alias("vertex_no", "v")
+    )
+    x, y = geo.project_xy(F.col("v.x"), F.col("v.y"))
+    return verts.select(
+        "osm_type",
+        "feature_id",
+        F.col("list_no").cast("int"),
+        F.col("vertex_no").cast("int"),
+        x.alias("x"),
+        y.alias("y"),
+    )
+
+
+# ---------------------------------------------------------------- updates
+
+
+def apply_price_paid_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales after the monthly updates; refused updates go to quarantine."""
+    i = Inputs(spark, folder)
+    decided = updates.decide_updates(i.sales, updates.conform_updates(i.raw("price_paid_updates")))
+    decided = valuation.materialize(decided)
+    refused = decided.where(F.col("record_status").isin("C", "D") & ~F.col("applied"))
+    overwrite(refused, dataset_folder(spark, folder, "updates_quarantine"))
+    current = updates.current_sales(i.sales, decided)
+    return overwrite(current, dataset_folder(spark, folder, "sales_current"))
+
+
+def unapplied_updates(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return updates.unapplied_updates(i.sales, i.raw("price_paid_updates"))
+
+
+# ---------------------------------------------------------------- audits
+
+
+RAW_TABLES = (
+    "price_paid",
+    "price_paid_updates",
+    "postcode_geo",
+    "map_features",
+    "street_vertices",
+    "valuation_requests",
+)
+
+
+def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return audits.missing_value_profile({t: i.raw(t) for t in RAW_TABLES})
+
+
+def source_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.source_file_audit(Inputs(spark, folder).raw("price_paid"))
+
+
+def postcode_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    i = Inputs(spark, folder)
+    return audits.postcode_fanout_audit(i.postcodes, i.sales)
+
+
+def price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.price_quantiles(Inputs(spark, folder).sales)
+
+
+def feature_geometry_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.feature_geometry_audit(Inputs(spark, folder).features)
