@@ -482,3 +482,348 @@ ORACLES = {
     "unapplied_updates": UNAPPLIED_UPDATES_SQL,
     "stream_price_paid_updates": APPLY_PRICE_PAID_UPDATES_SQL,
 }
+
+
+# ------------------------------------------------------------------ shapes and counts
+
+_KEYS = "('amenity', 'buildings', 'historic', 'leisure', 'shop', 'tourism')"
+_AX, _AY = _projection_sql("ax_deg", "ay_deg")
+_BX, _BY = _projection_sql("bx_deg", "by_deg")
+
+# Every edge of every relevant feature, in degrees and in metres (brute force, no grid).
+FEATURE_EDGES_CTE = f"""
+feat AS (SELECT DISTINCT ON (osm_type, feature_id) * FROM map_features),
+rel AS (
+  SELECT osm_type, feature_id, geom_type, coordinates,
+         geom_type IN ('Polygon', 'MultiPolygon') AS area
+  FROM feat WHERE len(list_filter(map_keys(tags), lambda k: k IN {_KEYS})) > 0
+),
+rings AS (SELECT osm_type, feature_id, geom_type, area, unnest(coordinates) AS ring FROM rel),
+ring_n AS (SELECT *, len(ring) AS n FROM rings WHERE len(ring) > 0),
+edge_idx AS (
+  SELECT *, unnest(CASE WHEN area THEN range(1, n + 1) ELSE range(1, greatest(n - 1, 1) + 1) END) AS i
+  FROM ring_n
+),
+edges_deg AS (
+  SELECT osm_type, feature_id, geom_type, area,
+         ring[i].x AS ax_deg, ring[i].y AS ay_deg,
+         ring[CASE WHEN area THEN (i % n) + 1 ELSE least(i + 1, n) END].x AS bx_deg,
+         ring[CASE WHEN area THEN (i % n) + 1 ELSE least(i + 1, n) END].y AS by_deg
+  FROM edge_idx
+),
+feature_edges AS (
+  SELECT *, {_AX} AS x1, {_AY} AS y1, {_BX} AS x2, {_BY} AS y2 FROM edges_deg
+)"""
+
+
+def _seg_dist(px: str, py: str) -> str:
+    t = (
+        f"CASE WHEN (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1) = 0 THEN 0.0 ELSE "
+        f"greatest(0.0, least(1.0, (({px} - x1) * (x2 - x1) + ({py} - y1) * (y2 - y1)) / "
+        f"((x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1)))) END"
+    )
+    return f"sqrt((x1 + ({t}) * (x2 - x1) - {px}) ^ 2 + (y1 + ({t}) * (y2 - y1) - {py}) ^ 2)"
+
+
+def _crosses(px: str, py: str, ax="x1", ay="y1", bx="x2", by="y2") -> str:
+    return (
+        f"CASE WHEN (({ay} > {py}) <> ({by} > {py})) AND "
+        f"{px} < {ax} + ({py} - {ay}) * ({bx} - {ax}) / ({by} - {ay}) THEN 1 ELSE 0 END"
+    )
+
+
+def _pair_distances(points_cte: str, key_cols: str) -> str:
+    """(keys, feature, distance) for every point and relevant feature, brute force."""
+    return f""",
+point_xy AS (SELECT {key_cols}, {_PX} AS px, {_PY} AS py FROM {points_cte}),
+pair_edges AS (
+  SELECT {key_cols}, osm_type, feature_id, geom_type, area,
+         {_seg_dist("px", "py")} AS d, {_crosses("px", "py")} AS c
+  FROM point_xy, feature_edges
+),
+pair_dist AS (
+  SELECT {key_cols}, osm_type, feature_id, any_value(geom_type) AS geom_type,
+         CASE WHEN bool_or(area) AND sum(c) % 2 = 1 THEN 0.0 ELSE min(d) END AS distance_m
+  FROM pair_edges GROUP BY ALL
+)"""
+
+
+_LOCS_CTE = f""",
+locs AS (SELECT DISTINCT latitude, longitude FROM conformed_postcodes WHERE latitude <> {NO_GRID_LATITUDE})"""
+
+SHAPE_POI_PAIRS_SQL = (
+    _with(POSTCODES_CTE, FEATURE_EDGES_CTE)
+    + _LOCS_CTE
+    + _pair_distances("locs", "latitude, longitude")
+    + """
+SELECT latitude, longitude, osm_type, feature_id, distance_m FROM pair_dist
+WHERE geom_type IN ('LineString', 'Polygon', 'MultiPolygon') AND distance_m <= 1000.0
+"""
+)
+
+POSTCODE_POI_COUNTS_SQL = (
+    _with(POSTCODES_CTE, FEATURE_EDGES_CTE)
+    + _LOCS_CTE
+    + _pair_distances("locs", "latitude, longitude")
+    + """
+SELECT l.latitude, l.longitude, count(p.feature_id) AS poi_count
+FROM locs l LEFT JOIN (SELECT * FROM pair_dist WHERE distance_m <= 1000.0) p
+  ON l.latitude = p.latitude AND l.longitude = p.longitude
+GROUP BY l.latitude, l.longitude
+"""
+)
+
+
+def _seg_in_box() -> str:
+    """Closed segment (degrees) meets the closed request box: Liang-Barsky clipping."""
+
+    def slab(a: str, b: str, lo: str, hi: str) -> tuple[str, str]:
+        d = f"({b} - {a})"
+        t1, t2 = f"(({lo} - {a}) / {d})", f"(({hi} - {a}) / {d})"
+        inside = f"({a} >= {lo} AND {a} <= {hi})"
+        enter = f"(CASE WHEN {d} = 0 THEN CASE WHEN {inside} THEN 0.0 ELSE 2.0 END ELSE least({t1}, {t2}) END)"
+        leave = f"(CASE WHEN {d} = 0 THEN CASE WHEN {inside} THEN 1.0 ELSE -1.0 END ELSE greatest({t1}, {t2}) END)"
+        return enter, leave
+
+    xin, xout = slab("ax_deg", "bx_deg", "west", "east")
+    yin, yout = slab("ay_deg", "by_deg", "south", "north")
+    return f"greatest(0.0, {xin}, {yin}) <= least(1.0, {xout}, {yout})"
+
+
+BOX_POIS_CTE = f"""
+box_pois AS (
+  SELECT r.request_id, e.osm_type, e.feature_id, any_value(e.geom_type) AS geom_type
+  FROM request_boxes r, feature_edges e
+  GROUP BY r.request_id, e.osm_type, e.feature_id
+  HAVING bool_or({_seg_in_box()})
+      OR (bool_or(e.area)
+          AND sum({_crosses("r.west", "r.south", "ax_deg", "ay_deg", "bx_deg", "by_deg")}) % 2 = 1)
+)"""
+
+BOX_POIS_SQL = _with(REQUESTS_CTE, FEATURE_EDGES_CTE, BOX_POIS_CTE) + """
+SELECT request_id, osm_type, feature_id, geom_type FROM box_pois
+"""
+
+SALES_POI_COUNTS_CTE = f"""
+comp_xy AS (
+  SELECT request_id, db_id, latitude, longitude, {_PX} AS px, {_PY} AS py FROM comparable_sales
+),
+comp_edges AS (
+  SELECT c.request_id, c.db_id, c.latitude, c.longitude, e.osm_type, e.feature_id,
+         bool_or(e.area) AS area, min({_seg_dist("c.px", "c.py")}) AS d,
+         sum({_crosses("c.px", "c.py")}) AS crossings
+  FROM comp_xy c
+  JOIN box_pois b ON b.request_id = c.request_id
+  JOIN feature_edges e ON e.osm_type = b.osm_type AND e.feature_id = b.feature_id
+  GROUP BY ALL
+),
+sales_poi_counts AS (
+  SELECT c.request_id, c.db_id, c.latitude, c.longitude,
+         greatest(1, count(*) FILTER (WHERE (CASE WHEN e.area AND e.crossings % 2 = 1 THEN 0.0 ELSE e.d END) <= 1000.0)) AS poi_count
+  FROM comparable_sales c
+  LEFT JOIN comp_edges e ON e.request_id = c.request_id AND e.db_id = c.db_id
+   AND e.latitude = c.latitude AND e.longitude = c.longitude
+  GROUP BY c.request_id, c.db_id, c.latitude, c.longitude
+)"""
+
+_ALL_VALUATION = (SALES_CTE, POSTCODES_CTE, REQUESTS_CTE, LOCATED_CTE, FEATURE_EDGES_CTE, BOX_POIS_CTE)
+
+SALES_POI_COUNTS_SQL = _with(*_ALL_VALUATION, SALES_POI_COUNTS_CTE) + "\nSELECT * FROM sales_poi_counts"
+
+REQUEST_POINT_POI_COUNTS_SQL = _with(REQUESTS_CTE, FEATURE_EDGES_CTE, BOX_POIS_CTE) + f""",
+req_xy AS (SELECT request_id, {_PX} AS px, {_PY} AS py FROM valid_requests),
+req_edges AS (
+  SELECT q.request_id, e.osm_type, e.feature_id, bool_or(e.area) AS area,
+         min({_seg_dist("q.px", "q.py")}) AS d, sum({_crosses("q.px", "q.py")}) AS crossings
+  FROM req_xy q
+  JOIN box_pois b ON b.request_id = q.request_id
+  JOIN feature_edges e ON e.osm_type = b.osm_type AND e.feature_id = b.feature_id
+  GROUP BY ALL
+)
+SELECT q.request_id,
+       greatest(1, count(*) FILTER (WHERE (CASE WHEN e.area AND e.crossings % 2 = 1 THEN 0.0 ELSE e.d END) <= 1000.0)) AS poi_count
+FROM valid_requests q LEFT JOIN req_edges e ON e.request_id = q.request_id
+GROUP BY q.request_id
+"""
+
+# ------------------------------------------------------------------ model
+
+TRAINING_CTE = """
+training AS (
+  SELECT c.request_id,
+         CAST(row_number() OVER (PARTITION BY c.request_id
+              ORDER BY md5('42:' || c.request_id || ':' || c.db_id), c.db_id, c.latitude, c.longitude) - 1
+              AS INTEGER) AS position,
+         c.db_id,
+         CAST(c.latitude AS DOUBLE) - r.latitude AS d_lat,
+         CAST(c.longitude AS DOUBLE) - r.longitude AS d_lon,
+         p.poi_count,
+         CAST(date_diff('day', r.query_date, c.date_of_transfer) AS INTEGER) AS days,
+         1.0E0 AS one,
+         c.price,
+         count(*) OVER (PARTITION BY c.request_id) AS n
+  FROM comparable_sales c
+  JOIN valid_requests r ON r.request_id = c.request_id
+  JOIN sales_poi_counts p ON p.request_id = c.request_id AND p.db_id = c.db_id
+   AND p.latitude = c.latitude AND p.longitude = c.longitude
+  WHERE c.price IS NOT NULL
+),
+split AS (SELECT *, position < CAST(ceil(0.8 * n) AS BIGINT) AS in_train FROM training)"""
+
+_FEATS = ("d_lat", "d_lon", "poi_count", "days", "one")
+
+
+def _ridge_cte() -> str:
+    """Moment sums per request, then an unrolled 5 x 5 Cholesky solve, one layer per step."""
+    sums = ", ".join(
+        f"sum(CAST({_FEATS[i]} AS DOUBLE) * CAST({_FEATS[j]} AS DOUBLE)) AS a{i}{j}"
+        for i in range(5)
+        for j in range(i + 1)
+    )
+    tsum = ", ".join(f"sum(CAST({_FEATS[i]} AS DOUBLE) * CAST(price AS DOUBLE)) AS t{i}" for i in range(5))
+    layers = [f"m0 AS (SELECT request_id, count(*) AS m, {sums}, {tsum} FROM split WHERE in_train GROUP BY request_id)"]
+    steps = []
+    for i in range(5):
+        for j in range(i + 1):
+            acc = " - ".join([f"a{i}{j}" + (" + 0.01 * m" if i == j else "")] + [f"l{i}{k} * l{j}{k}" for k in range(j)])
+            steps.append(f"sqrt({acc}) AS l{i}{j}" if i == j else f"({acc}) / l{j}{j} AS l{i}{j}")
+    for i in range(5):
+        acc = " - ".join([f"t{i}"] + [f"l{i}{k} * z{k}" for k in range(i)])
+        steps.append(f"({acc}) / l{i}{i} AS z{i}")
+    for i in reversed(range(5)):
+        acc = " - ".join([f"z{i}"] + [f"l{k}{i} * b{k}" for k in range(i + 1, 5)])
+        steps.append(f"({acc}) / l{i}{i} AS b{i}")
+    for n, step in enumerate(steps, start=1):
+        layers.append(f"m{n} AS (SELECT *, {step} FROM m{n - 1})")
+    last = len(steps)
+    layers.append(
+        f"ridge AS (SELECT request_id, m AS n_train, b0 AS b_lat, b1 AS b_lon, b2 AS b_poi, "
+        f"b3 AS b_days, b4 AS b_one FROM m{last})"
+    )
+    return ",\n".join(layers)
+
+
+RIDGE_CTE = _ridge_cte()
+
+SCORES_CTE = """
+holdout AS (
+  SELECT s.request_id, s.position, s.db_id, s.price,
+         s.d_lat * r.b_lat + s.d_lon * r.b_lon + s.poi_count * r.b_poi + s.days * r.b_days + s.one * r.b_one
+           AS predicted
+  FROM split s JOIN ridge r ON r.request_id = s.request_id WHERE NOT s.in_train
+),
+sizes AS (
+  SELECT v.request_id, coalesce(t.n, 0) AS n, CAST(ceil(0.8 * coalesce(t.n, 0)) AS BIGINT) AS n_train
+  FROM valid_requests v LEFT JOIN (SELECT request_id, count(*) AS n FROM split GROUP BY request_id) t
+    ON t.request_id = v.request_id
+),
+metrics AS (
+  SELECT z.request_id, count(h.position) AS n_test,
+         sqrt(avg((h.price - h.predicted) ^ 2)) AS rmse,
+         CAST(max(h.price) - min(h.price) AS BIGINT) AS price_range
+  FROM sizes z LEFT JOIN holdout h ON h.request_id = z.request_id
+  WHERE z.n >= 1 GROUP BY z.request_id
+),
+metrics2 AS (
+  SELECT *, CASE WHEN rmse IS NOT NULL AND price_range <> 0 THEN rmse / price_range END AS nrmse FROM metrics
+),
+status AS (
+  SELECT z.request_id, z.n, z.n_train, m.rmse, m.price_range, m.nrmse,
+         CASE WHEN z.n = 0 THEN 'no_data'
+              WHEN z.n < 50 OR coalesce(m.nrmse > 0.5, false) OR coalesce(m.price_range = 0 AND m.rmse > 0, false)
+                THEN 'inaccurate' ELSE 'ok' END AS status
+  FROM sizes z LEFT JOIN metrics2 m ON m.request_id = z.request_id
+)"""
+
+_MODEL = _with(*_ALL_VALUATION, SALES_POI_COUNTS_CTE, TRAINING_CTE, RIDGE_CTE, SCORES_CTE)
+
+TRAINING_ROWS_SQL = _MODEL + (
+    "\nSELECT request_id, position, db_id, d_lat, d_lon, poi_count, days, one, price FROM split"
+)
+TRAIN_TEST_ASSIGNMENT_SQL = _MODEL + "\nSELECT request_id, position, db_id, n, in_train FROM split"
+SAMPLE_SIZES_SQL = _MODEL + "\nSELECT request_id, n, n_train FROM sizes"
+RIDGE_COEFFICIENTS_SQL = _MODEL + "\nSELECT * FROM ridge"
+HOLDOUT_SCORES_SQL = _MODEL + "\nSELECT * FROM holdout"
+VALIDATION_METRICS_SQL = _MODEL + "\nSELECT request_id, n_test, rmse, price_range, nrmse FROM metrics2"
+REQUEST_STATUS_SQL = _MODEL + "\nSELECT request_id, n, nrmse, status FROM status"
+FITTED_VALUES_SQL = _MODEL + """
+SELECT s.request_id, s.position, s.db_id, s.price,
+       s.d_lat * r.b_lat + s.d_lon * r.b_lon + s.poi_count * r.b_poi + s.days * r.b_days + s.one * r.b_one AS fitted
+FROM split s JOIN ridge r ON r.request_id = s.request_id WHERE s.in_train
+"""
+MODEL_REPORT_SQL = _MODEL + """
+SELECT z.request_id, z.n, z.n_train, r.b_lat, r.b_lon, r.b_poi, r.b_days, r.b_one, z.rmse, z.nrmse
+FROM status z JOIN ridge r ON r.request_id = z.request_id WHERE z.n >= 1
+"""
+
+ORACLES.update(
+    {
+        "shape_poi_pairs": SHAPE_POI_PAIRS_SQL,
+        "postcode_poi_counts": POSTCODE_POI_COUNTS_SQL,
+        "box_pois": BOX_POIS_SQL,
+        "sales_poi_counts": SALES_POI_COUNTS_SQL,
+        "request_point_poi_counts": REQUEST_POINT_POI_COUNTS_SQL,
+        "training_rows": TRAINING_ROWS_SQL,
+        "train_test_assignment": TRAIN_TEST_ASSIGNMENT_SQL,
+        "sample_sizes": SAMPLE_SIZES_SQL,
+        "ridge_coefficients": RIDGE_COEFFICIENTS_SQL,
+        "holdout_scores": HOLDOUT_SCORES_SQL,
+        "validation_metrics": VALIDATION_METRICS_SQL,
+        "request_status": REQUEST_STATUS_SQL,
+        "fitted_values": FITTED_VALUES_SQL,
+        "model_report": MODEL_REPORT_SQL,
+    }
+)
+
+REQUEST_POINT_CTE = f"""
+req_xy AS (SELECT request_id, {_PX} AS px, {_PY} AS py FROM valid_requests),
+req_edges AS (
+  SELECT q.request_id, e.osm_type, e.feature_id, bool_or(e.area) AS area,
+         min({_seg_dist("q.px", "q.py")}) AS d, sum({_crosses("q.px", "q.py")}) AS crossings
+  FROM req_xy q
+  JOIN box_pois b ON b.request_id = q.request_id
+  JOIN feature_edges e ON e.osm_type = b.osm_type AND e.feature_id = b.feature_id
+  GROUP BY ALL
+),
+request_point AS (
+  SELECT q.request_id,
+         greatest(1, count(*) FILTER (WHERE (CASE WHEN e.area AND e.crossings % 2 = 1 THEN 0.0 ELSE e.d END) <= 1000.0)) AS poi_count
+  FROM valid_requests q LEFT JOIN req_edges e ON e.request_id = q.request_id
+  GROUP BY q.request_id
+)"""
+
+VALUE_REQUESTS_SQL = _with(
+    *_ALL_VALUATION, SALES_POI_COUNTS_CTE, TRAINING_CTE, RIDGE_CTE, SCORES_CTE, REQUEST_POINT_CTE
+) + """
+SELECT z.request_id, z.n, z.n_train, p.poi_count,
+       CASE WHEN z.n > 0 THEN r.b_poi * p.poi_count + r.b_one END AS predicted_price,
+       z.rmse, z.nrmse, z.status
+FROM status z
+JOIN request_point p ON p.request_id = z.request_id
+LEFT JOIN ridge r ON r.request_id = z.request_id
+"""
+
+MAP_LAYERS_SQL = _with(*_ALL_VALUATION) + """,
+price_range AS (
+  SELECT request_id, min(price) AS price_min, max(price) AS price_max FROM comparable_sales GROUP BY request_id
+),
+layer_rows AS (
+  SELECT request_id, 'sale' AS layer, db_id, CAST(NULL AS VARCHAR) AS osm_type, CAST(NULL AS BIGINT) AS feature_id,
+         CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude, price
+  FROM comparable_sales
+  UNION ALL
+  SELECT request_id, 'poi', NULL, osm_type, feature_id, NULL, NULL, NULL FROM box_pois
+)
+SELECT l.request_id, l.layer, l.db_id, l.osm_type, l.feature_id, l.latitude, l.longitude, l.price,
+       p.price_min, p.price_max, r.south, r.north, r.west, r.east
+FROM layer_rows l JOIN request_boxes r ON r.request_id = l.request_id
+LEFT JOIN price_range p ON p.request_id = l.request_id
+"""
+
+ORACLES.update(
+    {
+        "value_requests": VALUE_REQUESTS_SQL,
+        "stream_valuation_requests": VALUE_REQUESTS_SQL,
+        "map_layers": MAP_LAYERS_SQL,
+    }
+)
