@@ -101,17 +101,43 @@ def edges(coords: Column, closed: Column) -> Column:
     return F.flatten(F.transform(non_empty, list_edges))
 
 
+def with_edge_vectors(edge_array: Column) -> Column:
+    """Edges with their direction (dx, dy) and inverse squared length (0 for a point).
+
+    Computed once per feature, so each distance test does only a few products.
+    """
+
+    def extend(e: Column) -> Column:
+        dx = e["bx"] - e["ax"]
+        dy = e["by"] - e["ay"]
+        len2 = dx * dx + dy * dy
+        inv = F.when(len2 == 0, F.lit(0.0)).otherwise(F.lit(1.0) / len2)
+        return F.struct(
+            e["ax"].alias("ax"),
+            e["ay"].alias("ay"),
+            e["bx"].alias("bx"),
+            e["by"].alias("by"),
+            dx.alias("dx"),
+            dy.alias("dy"),
+            inv.alias("inv"),
+        )
+
+    return F.transform(edge_array, extend)
+
+
 def segment_distance(px: Column, py: Column, e: Column) -> Column:
-    """Euclidean distance from point (px, py) to the segment of edge ``e``."""
-    dx = e["bx"] - e["ax"]
-    dy = e["by"] - e["ay"]
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 == 0, F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), ((px - e["ax"]) * dx + (py - e["ay"]) * dy) / len2))
+    """Euclidean distance from point (px, py) to the segment of edge ``e`` (with vectors)."""
+    t = F.greatest(
+        F.lit(0.0), F.least(F.lit(1.0), ((px - e["ax"]) * e["dx"] + (py - e["ay"]) * e["dy"]) * e["inv"])
     )
-    ex = e["ax"] + t * dx - px
-    ey = e["ay"] + t * dy - py
-    return F.sqrt(ex * ex + ey * ey)
+    return F.hypot(e["ax"] + t * e["dx"] - px, e["ay"] + t * e["dy"] - py)
+
+
+def envelope_distance(px: Column, py: Column, minx: Column, maxx: Column, miny: Column, maxy: Column) -> Column:
+    """Distance from a point to a rectangle: a lower bound of its distance to anything inside."""
+    dx = F.greatest(minx - px, F.lit(0.0), px - maxx)
+    dy = F.greatest(miny - py, F.lit(0.0), py - maxy)
+    return F.hypot(dx, dy)
 
 
 def min_edge_distance(px: Column, py: Column, edge_array: Column) -> Column:

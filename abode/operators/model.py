@@ -5,15 +5,13 @@ Each request's training rows are ordered reproducibly by an MD5 of
 and the rest for validation. The fit needs only 15 sums x_i x_j and 5 sums
 x_i y per request: a grouped aggregation that combines partially on the map
 side, so a request with millions of comparables never lands in one task. The
-5 x 5 solve then runs on one small row per request.
+5 x 5 solve then runs as column arithmetic on one small row per request.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,26 +92,32 @@ def _moments(train: DataFrame) -> DataFrame:
     return train.groupBy("request_id").agg(*aggs)
 
 
-def _solve_batches(alpha: float):
-    def solve(batches):
-        for pdf in batches:
-            k = len(pdf)
-            if k == 0:
-                continue
-            a = np.zeros((k, 5, 5))
-            for i, j in PAIRS:
-                a[:, i, j] = pdf[f"s{i}{j}"].to_numpy(dtype=float)
-                a[:, j, i] = a[:, i, j]
-            m = pdf["m"].to_numpy(dtype=float)
-            a += (alpha * m)[:, None, None] * np.eye(5)[None, :, :]
-            t = np.stack([pdf[f"t{i}"].to_numpy(dtype=float) for i in range(5)], axis=1)
-            b = np.linalg.solve(a, t[:, :, None])[:, :, 0]
-            out = pd.DataFrame({"request_id": pdf["request_id"], "n_train": pdf["m"].astype("int64")})
-            for idx, name in enumerate(COEFFICIENTS):
-                out[name] = b[:, idx]
-            yield out
-
-    return solve
+def _cholesky_solve(alpha: float) -> list[tuple[str, Column]]:
+    """Staged columns solving (S + m alpha I) b = t by an unrolled 5 x 5 Cholesky.
+
+    The matrix is symmetric positive definite for m >= 1, so no pivoting is
+    needed. Each step is its own column, so the plan never repeats a subterm.
+    """
+    steps: list[tuple[str, Column]] = []
+    for i in range(5):
+        for j in range(i + 1):
+            acc = F.col(f"s{j}{i}")
+            if i == j:
+                acc = acc + F.col("m").cast("double") * F.lit(alpha)
+            for k in range(j):
+                acc = acc - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+            steps.append((f"l{i}{j}", F.sqrt(acc) if i == j else acc / F.col(f"l{j}{j}")))
+    for i in range(5):
+        acc = F.col(f"t{i}")
+        for k in range(i):
+            acc = acc - F.col(f"l{i}{k}") * F.col(f"z{k}")
+        steps.append((f"z{i}", acc / F.col(f"l{i}{i}")))
+    for i in reversed(range(5)):
+        acc = F.col(f"z{i}")
+        for k in range(i + 1, 5):
+            acc = acc - F.col(f"l{k}{i}") * F.col(f"b{k}")
+        steps.append((f"b{i}", acc / F.col(f"l{i}{i}")))
+    return steps
 
 
 def ridge_coefficients(rows: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFrame:
@@ -122,11 +126,18 @@ def ridge_coefficients(rows: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFrame
     The constant is an ordinary, penalised column and nothing is standardised.
     One row per request with at least one training row.
     """
-    schema = "request_id long, n_train long, " + ", ".join(f"{c} double" for c in COEFFICIENTS)
-    return _moments(rows.where("in_train")).mapInPandas(_solve_batches(alpha), schema)
+    solved = _moments(rows.where("in_train"))
+    for name, expr in _cholesky_solve(alpha):
+        solved = solved.withColumn(name, expr)
+    return solved.select(
+        "request_id",
+        F.col("m").cast("long").alias("n_train"),
+        *[F.col(f"b{i}").alias(name) for i, name in enumerate(COEFFICIENTS)],
+    )
 
 
-def score(rows: DataFrame, coefficients: DataFrame) -> Column:
+def score() -> Column:
+    """b . x for a row joined to its request's coefficients."""
     return sum(
         (F.col(f).cast("double") * F.col(b) for f, b in zip(FEATURES, COEFFICIENTS)),
         F.lit(0.0),
@@ -135,12 +146,12 @@ def score(rows: DataFrame, coefficients: DataFrame) -> Column:
 
 def holdout_scores(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     held = rows.where(~F.col("in_train")).join(coefficients.drop("n_train"), "request_id")
-    return held.select("request_id", "position", "db_id", "price", score(held, coefficients).alias("predicted"))
+    return held.select("request_id", "position", "db_id", "price", score().alias("predicted"))
 
 
 def fitted_values(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     train = rows.where("in_train").join(coefficients.drop("n_train"), "request_id")
-    return train.select("request_id", "position", "db_id", "price", score(train, coefficients).alias("fitted"))
+    return train.select("request_id", "position", "db_id", "price", score().alias("fitted"))
 
 
 def validation_metrics(sizes: DataFrame, scores: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def feature_geometry(features: DataFrame) -> DataFrame:
         "geom_type",
         area.alias("area"),
         geo.edges(F.col("coordinates"), area).alias("edges_deg"),
-        geo.edges(geo.project_vertex_lists(F.col("coordinates")), area).alias("edges_m"),
+        geo.with_edge_vectors(geo.edges(geo.project_vertex_lists(F.col("coordinates")), area)).alias("edges_m"),
     ).where(F.size("edges_deg") > 0)
     dminx, dmaxx, dminy, dmaxy = geo.envelope(F.col("edges_deg"))
     mminx, mmaxx, mminy, mmaxy = geo.envelope(F.col("edges_m"))
@@ -117,10 +117,15 @@ def pois_within(
         "area",
         "edges_m",
         F.explode(geo.cell_range(F.col("m_minx") - r, F.col("m_maxx") + r, r)).alias("cx"),
+        "m_minx",
+        "m_maxx",
         "m_miny",
         "m_maxy",
     ).withColumn("cy", F.explode(geo.cell_range(F.col("m_miny") - r, F.col("m_maxy") + r, r)))
-    joined = p.join(f, ["cx", "cy"])
+    near_envelope = geo.envelope_distance(
+        F.col("_px"), F.col("_py"), F.col("m_minx"), F.col("m_maxx"), F.col("m_miny"), F.col("m_maxy")
+    ) <= F.lit(r)
+    joined = p.join(f, ["cx", "cy"]).where(near_envelope)
     dist = geo.feature_distance(F.col("_px"), F.col("_py"), F.col("edges_m"), F.col("area"))
     return (
         joined.select(*key_cols, "osm_type", "feature_id", "geom_type", dist.alias("distance_m"))
@@ -168,21 +173,20 @@ def postcode_poi_counts(
 def sales_poi_counts(
     comparables: DataFrame,
     requests: DataFrame,
-    features: DataFrame,
+    poi_geometry: DataFrame,
     radius_km: float = POI_RADIUS_KM,
     min_count: int = MIN_POI_COUNT,
     clip_to_box: bool = True,
     box_deg: float = BOX_DEG,
-    keys: Sequence[str] = POI_KEYS,
 ) -> DataFrame:
     """Attach poi_count to every comparable row of every request.
 
     Location-feature pairs are found once per distinct comparable location and
     shared by all requests; clipping to a request's box (features must touch its
     unpadded box) is a semi-join on (request, feature) afterwards. The count is
-    at least ``min_count``.
+    at least ``min_count``. ``poi_geometry`` is ``feature_geometry`` of the relevant features.
     """
-    geom = feature_geometry(relevant_features(features, keys))
+    geom = poi_geometry
     locs = comparables.select("latitude", "longitude").distinct()
     pairs = pois_within(locs, ["latitude", "longitude"], geom, radius_km)
     req_locs = comparables.select("request_id", "latitude", "longitude").distinct()
@@ -199,14 +203,13 @@ def sales_poi_counts(
 
 def request_point_poi_counts(
     requests: DataFrame,
-    features: DataFrame,
+    poi_geometry: DataFrame,
     radius_km: float = POI_RADIUS_KM,
     min_count: int = MIN_POI_COUNT,
     box_deg: float = BOX_DEG,
-    keys: Sequence[str] = POI_KEYS,
 ) -> DataFrame:
     """Features of each request's box within the radius of the request's own point."""
-    geom = feature_geometry(relevant_features(features, keys))
+    geom = poi_geometry
     pts = requests.select("request_id", "latitude", "longitude")
     pairs = pois_within(pts, ["request_id"], geom, radius_km)
     in_box = box_pois(requests, geom, box_deg).select("request_id", "osm_type", "feature_id")
@@ -219,3 +222,8 @@ def request_point_poi_counts(
         "request_id",
         F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(min_count)).cast("long").alias("poi_count"),
     )
+
+
+def poi_geometry(features: DataFrame, keys: Sequence[str] = POI_KEYS) -> DataFrame:
+    """Geometry of the relevant features: the shared input of every distance count."""
+    return feature_geometry(relevant_features(features, keys))

@@ -6,14 +6,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import dataset_folder
+from ..operators import pois
 from ..sources import extracts, postcodes, sales
 from ..sources.raw import read_raw
+from ..sources.writes import write_once
 
 
 class Inputs:
     """Raw and conformed tables of one data folder.
 
-    Every property is a lazy DataFrame; nothing is read until an action runs.
+    Analysis jobs read the loaded tables: the conformed sales, postcodes and
+    features are written once under the shared checkpoint folder (the load
+    jobs' output) and read back from there, laid out for lookups. A rerun finds
+    the committed tables and does not load again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,16 +32,27 @@ class Inputs:
     @cached_property
     def sales(self) -> DataFrame:
         """Conformed sales without violations."""
-        return sales.sales_table(self.raw("price_paid"))
+        conformed = sales.conform_sales(self.raw("price_paid"))
+        path = dataset_folder(self.spark, self.folder, "sales")
+        return sales.write_sales(conformed, path).drop("violations")
 
     @cached_property
     def postcodes(self) -> DataFrame:
         """Conformed postcodes without violations."""
-        return postcodes.postcode_table(self.raw("postcode_geo"))
+        conformed = postcodes.conform_postcodes(self.raw("postcode_geo"))
+        path = dataset_folder(self.spark, self.folder, "postcodes")
+        return postcodes.write_postcodes(conformed, path).drop("violations")
 
     @cached_property
     def features(self) -> DataFrame:
-        return extracts.features_table(self.raw("map_features"))
+        table = extracts.features_table(self.raw("map_features"))
+        return write_once(table, dataset_folder(self.spark, self.folder, "features"))
+
+    @cached_property
+    def poi_geometry(self) -> DataFrame:
+        """Edges, envelopes and area flag of every relevant feature, built once."""
+        table = pois.poi_geometry(self.features)
+        return write_once(table, dataset_folder(self.spark, self.folder, "poi_geometry"))
 
     @cached_property
     def street_vertices(self) -> DataFrame:

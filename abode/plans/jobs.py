@@ -36,8 +36,7 @@ def load_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_map_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row per map feature, written once."""
-    table = extracts.features_table(Inputs(spark, folder).raw("map_features"))
-    return write_once(table, dataset_folder(spark, folder, "features"))
+    return Inputs(spark, folder).features
 
 
 def load_street_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +129,7 @@ def relevant_pois(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_pois(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    geom = pois.feature_geometry(pois.relevant_features(i.features))
-    return pois.box_pois(i.requests, geom)
+    return pois.box_pois(i.requests, i.poi_geometry)
 
 
 def point_poi_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,14 +150,14 @@ def postcode_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
 def sales_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     comps = comparables.comparable_sales(i.requests, i.sales, i.postcodes)
-    return pois.sales_poi_counts(comps, i.requests, i.features).select(
+    return pois.sales_poi_counts(comps, i.requests, i.poi_geometry).select(
         "request_id", "db_id", "latitude", "longitude", "poi_count"
     )
 
 
 def request_point_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return pois.request_point_poi_counts(i.requests, i.features)
+    return pois.request_point_poi_counts(i.requests, i.poi_geometry)
 
 
 # ---------------------------------------------------------------- model
@@ -167,7 +165,7 @@ def request_point_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit(spark: SparkSession, folder: str) -> valuation.Valuation:
     i = Inputs(spark, folder)
-    return valuation.fit(i.requests, i.sales, i.postcodes, i.features)
+    return valuation.fit(i.requests, i.sales, i.postcodes, i.poi_geometry)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,20 +212,20 @@ def value_requests(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     checked = extracts.request_table(i.raw("valuation_requests"))
     overwrite(checked.where(F.col("problem").isNotNull()), dataset_folder(spark, folder, "requests_quarantine"))
-    result = valuation.value_requests(i.requests, i.sales, i.postcodes, i.features)
+    result = valuation.value_requests(i.requests, i.sales, i.postcodes, i.poi_geometry)
     return overwrite(result, dataset_folder(spark, folder, "predictions"))
 
 
 def valuation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return valuation.valuation_backtest(i.sales, i.postcodes, i.features)
+    return valuation.valuation_backtest(i.sales, i.postcodes, i.poi_geometry)
 
 
 def value_requests_current(spark: SparkSession, folder: str) -> DataFrame:
     """Value the request feed against the sales as changed by the monthly updates."""
     i = Inputs(spark, folder)
     current = updates.current_sales_with_ids(i.sales, i.raw("price_paid_updates"))
-    return valuation.value_requests(i.requests, current, i.postcodes, i.features)
+    return valuation.value_requests(i.requests, current, i.postcodes, i.poi_geometry)
 
 
 # ---------------------------------------------------------------- maps
@@ -240,7 +238,7 @@ def street_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_layers(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return maps.map_layers(i.requests, i.sales, i.postcodes, i.features)
+    return maps.map_layers(i.requests, i.sales, i.postcodes, i.poi_geometry)
 
 
 def project_postcodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 A whole feed of requests is valued by one Spark plan keyed by request_id; a
 single request is the one-row case, and no request's result depends on the
-others in the batch. The training rows feed the fit, the validation and the
-reports, so they are checkpointed once to the shared checkpoint folder: that
-cuts the lineage and survives lost executors.
+others in the batch. The comparables with their counts, and the training rows
+built from them, each feed several later stages, so both are checkpointed once
+to the shared checkpoint folder: that cuts the lineage, keeps the expensive
+joins from running again, and survives lost executors.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,9 +24,16 @@ from ..sources.postcodes import has_grid_reference
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the session's shared checkpoint folder."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Unlike an eager ``checkpoint()``, which runs the plan once to count and again
+    to save, this computes the plan a single time; the read-back plan has no
+    lineage to recompute if an executor is lost.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 @dataclass
@@ -60,12 +69,14 @@ def fit(
     requests: DataFrame,
     sales: DataFrame,
     postcodes: DataFrame,
-    features: DataFrame,
+    poi_geometry: DataFrame,
     checkpoint: bool = True,
 ) -> Valuation:
     """Build comparables, training rows and models for every request."""
     comps = comparable_sales(requests, sales, postcodes)
-    with_counts = sales_poi_counts(comps, requests, features)
+    with_counts = sales_poi_counts(comps, requests, poi_geometry)
+    if checkpoint:
+        with_counts = materialize(with_counts)
     rows = model.training_rows(with_counts, requests)
     if checkpoint:
         rows = materialize(rows)
@@ -79,10 +90,10 @@ def fit(
 PREDICTION_COLUMNS = ("request_id", "n", "n_train", "poi_count", "predicted_price", "rmse", "nrmse", "status")
 
 
-def predictions(v: Valuation, features: DataFrame) -> DataFrame:
+def predictions(v: Valuation, poi_geometry: DataFrame) -> DataFrame:
     """One price per request: the model at zero offset and zero days, with its count of
     points of interest around the request point. Null when there is no data; no clamp."""
-    point = request_point_poi_counts(v.requests, features)
+    point = request_point_poi_counts(v.requests, poi_geometry)
     joined = (
         v.sizes.join(point, "request_id", "left")
         .join(v.metrics.select("request_id", "rmse", "price_range", "nrmse"), "request_id", "left")
@@ -102,10 +113,10 @@ def predictions(v: Valuation, features: DataFrame) -> DataFrame:
 
 
 def value_requests(
-    requests: DataFrame, sales: DataFrame, postcodes: DataFrame, features: DataFrame, checkpoint: bool = True
+    requests: DataFrame, sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame, checkpoint: bool = True
 ) -> DataFrame:
     """Value every request of the feed."""
-    return predictions(fit(requests, sales, postcodes, features, checkpoint), features)
+    return predictions(fit(requests, sales, postcodes, poi_geometry, checkpoint), poi_geometry)
 
 
 def backtest_requests(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
@@ -132,13 +143,13 @@ def backtest_requests(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
 
 
 def valuation_backtest(
-    sales: DataFrame, postcodes: DataFrame, features: DataFrame, checkpoint: bool = True
+    sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame, checkpoint: bool = True
 ) -> DataFrame:
     """Value every located historic sale as if it were a request; compare with its price."""
     requests = backtest_requests(sales, postcodes)
     if checkpoint:
         requests = materialize(requests)
-    valued = value_requests(requests, sales, postcodes, features, checkpoint)
+    valued = value_requests(requests, sales, postcodes, poi_geometry, checkpoint)
     actual = sales.select(F.col("db_id"), "price")
     return valued.join(actual, valued["request_id"] == actual["db_id"]).select(
         "db_id",

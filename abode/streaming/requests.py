@@ -3,7 +3,7 @@
 Each micro-batch checks its requests like the batch job, quarantines invalid
 ones, drops requests already valued (a resubmission, or a batch replayed after
 a restart) and values the rest against the current sales, postcodes and
-features. Predictions are appended, so the table grows by exactly one row per
+point-of-interest geometry. Predictions are appended, so the table grows by exactly one row per
 new valid request, whatever order rows arrive in.
 """
 
@@ -19,7 +19,7 @@ from ..sources.extracts import request_table
 from ..sources.writes import path_exists
 
 
-def _value_batch(sales: DataFrame, postcodes: DataFrame, features: DataFrame, root: str):
+def _value_batch(sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame, root: str):
     predictions_path, quarantine_path = f"{root}/predictions", f"{root}/quarantine"
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -35,7 +35,7 @@ def _value_batch(sales: DataFrame, postcodes: DataFrame, features: DataFrame, ro
         valid = checked.where(F.col("problem").isNull()).select(
             "request_id", "latitude", "longitude", "query_date", "property_type"
         )
-        value_requests(valid, sales, postcodes, features).write.mode("append").parquet(predictions_path)
+        value_requests(valid, sales, postcodes, poi_geometry).write.mode("append").parquet(predictions_path)
 
     return handle
 
@@ -44,7 +44,7 @@ def start_request_stream(
     spark: SparkSession,
     sales: DataFrame,
     postcodes: DataFrame,
-    features: DataFrame,
+    poi_geometry: DataFrame,
     source: str,
     root: str,
     checkpoint: str,
@@ -53,7 +53,7 @@ def start_request_stream(
 ) -> StreamingQuery:
     """Start valuing request files from ``source``; outputs live under ``root``."""
     stream = spark.readStream.schema(RAW_REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    handler = _value_batch(sales, postcodes, features, root)
+    handler = _value_batch(sales, postcodes, poi_geometry, root)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
