@@ -61,19 +61,22 @@ def feature_geometry(features: DataFrame) -> DataFrame:
     )
 
 
-def box_pois(requests: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
-    """Every (request, point of interest) whose geometry touches the request's closed box.
+def box_pois_at(centres: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
+    """Every (box centre, point of interest) whose geometry touches the closed box.
 
-    Grid cells of the box size in degrees pair boxes with feature envelopes; a
-    pair that shares several cells is kept only in the cell holding the lower
-    left corner of the two envelopes' overlap, so it appears once.
+    ``centres`` holds distinct (latitude, longitude) box centres. Grid cells of
+    the box size in degrees pair boxes with feature envelopes; a pair that
+    shares several cells is kept only in the cell holding the lower left corner
+    of the two envelopes' overlap, so it appears once.
     """
     size = box_deg
-    boxes = with_boxes(requests, box_deg).select("request_id", "south", "north", "west", "east")
+    boxes = with_boxes(centres, box_deg).select("latitude", "longitude", "south", "north", "west", "east")
     b = boxes.withColumn("cy", F.explode(geo.cell_range(F.col("south"), F.col("north"), size))).withColumn(
         "cx", F.explode(geo.cell_range(F.col("west"), F.col("east"), size))
     )
-    f = poi_geometry.withColumn(
+    f = poi_geometry.select(
+        "osm_type", "feature_id", "geom_type", "area", "edges_deg", "deg_minx", "deg_maxx", "deg_miny", "deg_maxy"
+    ).withColumn(
         "cy", F.explode(geo.cell_range(F.col("deg_miny"), F.col("deg_maxy"), size))
     ).withColumn("cx", F.explode(geo.cell_range(F.col("deg_minx"), F.col("deg_maxx"), size)))
     overlap = (
@@ -89,7 +92,20 @@ def box_pois(requests: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_
     touches = geo.feature_touches_box(
         F.col("edges_deg"), F.col("area"), F.col("west"), F.col("east"), F.col("south"), F.col("north")
     )
-    return joined.where(touches).select("request_id", "osm_type", "feature_id", "geom_type")
+    return joined.where(touches).select("latitude", "longitude", "osm_type", "feature_id", "geom_type")
+
+
+def box_pois(requests: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
+    """Every (request, point of interest) whose geometry touches the request's closed box.
+
+    A box depends only on its centre, so the geometry work runs once per
+    distinct request location however many requests share it.
+    """
+    centres = requests.select("latitude", "longitude").distinct()
+    found = box_pois_at(centres, poi_geometry, box_deg)
+    return requests.select("request_id", "latitude", "longitude").join(found, ["latitude", "longitude"]).select(
+        "request_id", "osm_type", "feature_id", "geom_type"
+    )
 
 
 def pois_within(
@@ -181,24 +197,31 @@ def sales_poi_counts(
 ) -> DataFrame:
     """Attach poi_count to every comparable row of every request.
 
-    Location-feature pairs are found once per distinct comparable location and
-    shared by all requests; clipping to a request's box (features must touch its
-    unpadded box) is a semi-join on (request, feature) afterwards. The count is
-    at least ``min_count``. ``poi_geometry`` is ``feature_geometry`` of the relevant features.
+    The count depends only on the sale's location and, through box clipping,
+    on the request's location. So location-feature pairs are found once per
+    distinct sale location, boxes are clipped once per distinct request
+    location, and counts are made once per distinct (request location, sale
+    location) before joining back to the comparables. The count is at least
+    ``min_count``. ``poi_geometry`` is ``poi_geometry(features)``.
     """
     geom = poi_geometry
-    locs = comparables.select("latitude", "longitude").distinct()
+    req = requests.select("request_id", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
+    comps = comparables.join(req, "request_id")
+    locs = comps.select("latitude", "longitude").distinct()
     pairs = pois_within(locs, ["latitude", "longitude"], geom, radius_km)
-    req_locs = comparables.select("request_id", "latitude", "longitude").distinct()
-    hits = req_locs.join(pairs, ["latitude", "longitude"])
+    combos = comps.select("_rlat", "_rlon", "latitude", "longitude").distinct()
+    hits = combos.join(pairs, ["latitude", "longitude"])
     if clip_to_box:
-        in_box = box_pois(requests, geom, box_deg).select("request_id", "osm_type", "feature_id")
-        hits = hits.join(in_box, ["request_id", "osm_type", "feature_id"], "left_semi")
-    counts = hits.groupBy("request_id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_k"))
-    out = comparables.join(counts, ["request_id", "latitude", "longitude"], "left")
+        centres = comps.select(F.col("_rlat").alias("latitude"), F.col("_rlon").alias("longitude")).distinct()
+        in_box = box_pois_at(centres, geom, box_deg).select(
+            F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"), "osm_type", "feature_id"
+        )
+        hits = hits.join(in_box, ["_rlat", "_rlon", "osm_type", "feature_id"], "left_semi")
+    counts = hits.groupBy("_rlat", "_rlon", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_k"))
+    out = comps.join(counts, ["_rlat", "_rlon", "latitude", "longitude"], "left")
     return out.withColumn(
         "poi_count", F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(min_count)).cast("long")
-    ).drop("_k")
+    ).drop("_k", "_rlat", "_rlon")
 
 
 def request_point_poi_counts(
@@ -208,17 +231,21 @@ def request_point_poi_counts(
     min_count: int = MIN_POI_COUNT,
     box_deg: float = BOX_DEG,
 ) -> DataFrame:
-    """Features of each request's box within the radius of the request's own point."""
+    """Features of each request's box within the radius of the request's own point.
+
+    Computed once per distinct request location and joined back.
+    """
     geom = poi_geometry
-    pts = requests.select("request_id", "latitude", "longitude")
-    pairs = pois_within(pts, ["request_id"], geom, radius_km)
-    in_box = box_pois(requests, geom, box_deg).select("request_id", "osm_type", "feature_id")
+    centres = requests.select("latitude", "longitude").distinct()
+    pairs = pois_within(centres, ["latitude", "longitude"], geom, radius_km)
+    in_box = box_pois_at(centres, geom, box_deg).select("latitude", "longitude", "osm_type", "feature_id")
     counts = (
-        pairs.join(in_box, ["request_id", "osm_type", "feature_id"], "left_semi")
-        .groupBy("request_id")
+        pairs.join(in_box, ["latitude", "longitude", "osm_type", "feature_id"], "left_semi")
+        .groupBy("latitude", "longitude")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
-    return pts.join(counts, "request_id", "left").select(
+    pts = requests.select("request_id", "latitude", "longitude")
+    return pts.join(counts, ["latitude", "longitude"], "left").select(
         "request_id",
         F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(min_count)).cast("long").alias("poi_count"),
     )
