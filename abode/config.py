@@ -61,10 +61,26 @@ def scratch_root(spark: SparkSession) -> str:
     return folder
 
 
+def _code_fingerprint() -> str:
+    """Digest of the library's source, so tables written by another version are not reused."""
+    digest = hashlib.sha1()
+    root = os.path.dirname(os.path.abspath(__file__))
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as handle:
+                    digest.update(handle.read())
+    return digest.hexdigest()[:8]
+
+
+CODE_VERSION = _code_fingerprint()
+
+
 def dataset_folder(spark: SparkSession, source_dir: str, name: str) -> str:
     """Stable output folder for table ``name`` derived from the input folder ``source_dir``.
 
-    Stable, so that rerunning a load after success finds the committed table.
+    Stable for one version of the library, so that rerunning a load after
+    success finds the committed table; a new version loads afresh.
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{scratch_root(spark)}/abode-{tag}/{name}"
+    return f"{scratch_root(spark)}/abode-{tag}-{CODE_VERSION}/{name}"
