@@ -55,10 +55,8 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="abode-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="abode-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def _code_fingerprint() -> str:
