@@ -12,10 +12,11 @@ one's place.
 
 from __future__ import annotations
 
-import os
+import struct
 from bisect import bisect_left
 from collections.abc import Iterator
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,52 +29,66 @@ from abode.llm.store import written
 from abode.llm.words import slices
 
 # Words whose ids a worker remembers, and the longest such word in bytes.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 64
 # Pieces numbered by one task, at most about so many of one length.
 BLOCK_PIECES = 1_000_000
 
+_MARKS = b".,;:!?"
+# Byte-level vocabularies write visible Latin-1 characters as they are and the other bytes as characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 _encoders: dict[int, WordIds] = {}
 
 
-class WordIds:
-    """Token ids of words as little-endian 32-bit values; frequent words are encoded once."""
+class WordIds(dict):
+    """Token ids of words as little-endian 32-bit values, remembered for the next texts.
+
+    For tokenizers that drop white space, ignore case and part letters from marks:
+    ``The`` and ``the,`` take their ids from ``the``, and a word of small letters
+    goes straight to the byte-level model.
+    """
 
     def __init__(self, model: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[bytes, bytes] = {}
-
-    def encoded(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def of(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text. White space only parts words for this kind of tokenizer."""
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        self.known.update(zip(new, self.encoded(new), strict=True))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > REMEMBERED_BYTES:
-                del self.known[word]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1] in _MARKS and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            text = word.decode()
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                found = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(word) <= REMEMBERED_BYTES:
+            self[word] = ids
+        return ids
+
+    def of(self, text: bytes) -> bytes:
+        """Ids of a whole text."""
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def _pieces(model: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoders.get(hash(model)) or _encoders.setdefault(hash(model), WordIds(model))
+        if hash(model) not in _encoders:
+            _encoders[hash(model)] = WordIds(model)
+        encoder = _encoders[hash(model)]
         for batch in batches:
             for part in slices(batch):
-                texts = [x or b"" for x in part.column("text").cast(pa.binary()).to_pylist()]
                 row, piece, ids = [], [], []
-                for i, whole in enumerate(encoder.of(texts)):
-                    whole += end
+                for i, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
+                    whole = encoder.of(text or b"") + end
                     for n, at in enumerate(range(0, len(whole), 4 * capacity)):
                         row.append(i)
                         piece.append(n)
@@ -97,8 +112,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     Reads ``doc_id`` and ``text``; a null text counts as empty. Returns
     ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length`` and ``ids`` (binary, little-endian 32-bit). The file is read where
-    the job starts and need not exist on the executors. Its tokenizer must treat
-    white space only as a border between words.
+    the job starts and need not exist on the executors. Its tokenizer must be
+    of the kind that ``WordIds`` names.
     """
     run = _pieces(Path(tokenizer_file).read_text(encoding="utf-8"), capacity, end_id)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
@@ -125,7 +140,7 @@ def _fullest(sizes: list[int], left: list[int], room: int) -> list[int]:
     return count
 
 
-def packing_plan(pieces: dict[int, int], capacity: int, groups: int = 32, short: int = 8) -> list[tuple[int, int, int, int, int]]:
+def packing_plan(pieces: dict[int, int], capacity: int, groups: int = 512, short: int = 3) -> list[tuple[int, int, int, int, int]]:
     """Places for pieces, given how many there are of each length.
 
     Each entry (length, first, n, sequence, offset) puts pieces ``first`` to
