@@ -51,14 +51,15 @@ def _ancestors(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return known.where("up is null").drop("up"), steps
         steps.append(known.where("up is not null").select("tree", "node", "up"))
         above = known.select("tree", F.col("node").alias("up"), *[F.col(c).alias(f"{c}_above") for c in ("up", "root", "depth", "total")])
-        known = known.join(above, ["tree", "up"], "left").select(
+        moved = known.join(above, ["tree", "up"]).select(
             "tree",
             "node",
             F.col("up_above").alias("up"),
-            F.coalesce("root_above", "root").alias("root"),
-            (F.col("depth") + F.coalesce("depth_above", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"),
+            F.col("root_above").alias("root"),
+            (F.col("depth") + F.col("depth_above")).alias("depth"),
+            (F.col("total") + F.col("total_above")).alias("total"),
         )
+        known = known.where("up is null").unionByName(moved)
 
 
 def format_best_branches(messages: DataFrame) -> DataFrame:
