@@ -59,26 +59,40 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _code_fingerprint() -> str:
-    """Digest of the library's source, so tables written by another version are not reused."""
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(handle.read())
-    return digest.hexdigest()[:8]
+# Part of every loaded table's folder; raise it when a table's layout or rules change.
+LAYOUT_VERSION = 2
 
+# Raw tables that each loaded table is made from. Tables not listed are replaced on every run.
+LOADED_FROM = {
+    "sales": "price_paid",
+    "sales_by_year": "price_paid",
+    "sales_from_lines": "sales_file_lines",
+    "postcodes": "postcode_geo",
+    "features": "map_features",
+    "poi_geometry": "map_features",
+    "street_vertices": "street_vertices",
+}
 
-CODE_VERSION = _code_fingerprint()
+
+def _input_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(found))
 
 
 def dataset_folder(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Stable output folder for table ``name`` derived from the input folder ``source_dir``.
+    """Output folder for table ``name`` made from the input folder ``source_dir``.
 
-    Stable for one version of the library, so that rerunning a load after
-    success finds the committed table; a new version loads afresh.
+    A loaded table's folder follows the input files: a rerun on unchanged files
+    finds the committed table, and a new, larger or later file loads afresh.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{scratch_root(spark)}/abode-{tag}-{CODE_VERSION}/{name}"
+    source = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    key = f"{source} {LAYOUT_VERSION}"
+    if name in LOADED_FROM:
+        key += _input_state(spark, f"{source}/{LOADED_FROM[name]}.parquet")
+    return f"{scratch_root(spark)}/abode-{hashlib.sha1(key.encode()).hexdigest()[:16]}/{name}"

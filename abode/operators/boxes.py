@@ -50,13 +50,3 @@ def with_boxes(
 def request_boxes(requests: DataFrame, **params) -> DataFrame:
     """One row per request with both boxes."""
     return with_boxes(requests, **params).select("request_id", *BOX_COLUMNS)
-
-
-REQUEST_BOXES_SQL = """
-SELECT request_id,
-       latitude - 0.05E0 AS south, latitude + 0.05E0 AS north,
-       longitude - 0.05E0 AS west, longitude + 0.05E0 AS east,
-       latitude - 0.05E0 - 1E0/111E0 AS pad_south, latitude + 0.05E0 + 1E0/111E0 AS pad_north,
-       longitude - 0.05E0 - 1E0/111E0 AS pad_west, longitude + 0.05E0 + 1E0/111E0 AS pad_east
-FROM valid_requests
-"""

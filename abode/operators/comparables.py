@@ -163,20 +163,42 @@ def dedup_located(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return rows.groupBy(*keys, *LOCATED_COLUMNS).agg(F.min("db_id").alias("db_id"))
 
 
+def distinct_sales(sales: DataFrame) -> DataFrame:
+    """Sales that differ in a located column, each with the least db_id of its copies."""
+    own = [c for c in LOCATED_COLUMNS if c not in ("country", "latitude", "longitude")]
+    return sales.groupBy(*own).agg(F.min("db_id").alias("db_id"))
+
+
+def distinct_locations(postcodes: DataFrame) -> DataFrame:
+    """Directory rows that differ in postcode, country or coordinates."""
+    return postcodes.groupBy("postcode", "country", "latitude", "longitude").agg(F.min("db_id").alias("db_id"))
+
+
 def comparable_sales(
     requests: DataFrame,
     sales: DataFrame,
     postcodes: DataFrame,
+    distinct: bool = False,
     **params,
 ) -> DataFrame:
-    """De-duplicated located sales near each request, of its type and within its date window."""
+    """De-duplicated located sales near each request, of its type and within its date window.
+
+    With ``distinct``, sales and postcodes come from ``distinct_sales`` and
+    ``distinct_locations``, so no match repeats and none need be grouped.
+    """
     matches = request_sale_matches(requests, sales, postcodes, **params)
+    if distinct:
+        return matches.select("request_id", *LOCATED_COLUMNS, "db_id")
     return dedup_located(matches, ("request_id",)).select("request_id", *LOCATED_COLUMNS, "db_id")
 
 
 def dedup_located_sales(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Located sales over the whole table with repeated rows collapsed."""
-    return dedup_located(located_sales(sales, postcodes)).select(*LOCATED_COLUMNS, "db_id")
+    """Located sales over the whole table with repeated rows collapsed.
+
+    Both sides lose their repeats before they meet. The grouping is on all sales
+    columns, so a busy postcode is spread over many tasks.
+    """
+    return located_sales(distinct_sales(sales), distinct_locations(postcodes)).select(*LOCATED_COLUMNS, "db_id")
 
 
 def unlocated_sales(sales: DataFrame, postcodes: DataFrame) -> DataFrame:

@@ -42,14 +42,14 @@ def training_rows(
     """Labelled, reproducibly shuffled rows of each request, with n and in_train.
 
     position numbers a request's priced comparables from 0 by (shuffle key,
-    db_id, latitude, longitude). The first four hex digits of the key cut each
+    db_id, latitude, longitude). The first two hex digits of the key cut each
     request into blocks numbered by separate window tasks.
     """
     rows = comparables_with_counts.where(F.col("price").isNotNull()).withColumn("_key", shuffle_key(seed))
     numbered = number_rows(
         rows,
         order_keys=[],
-        block=F.conv(F.substring("_key", 1, 4), 16, 10).cast("long"),
+        block=F.conv(F.substring("_key", 1, 2), 16, 10).cast("long"),
         tiebreak=[F.col("_key"), F.col("db_id"), F.col("latitude"), F.col("longitude")],
         partition_keys=["request_id"],
         start=0,

@@ -28,6 +28,12 @@ def load_price_paid(spark: SparkSession, folder: str) -> DataFrame:
     return sales.write_sales(conformed, dataset_folder(spark, folder, "sales"))
 
 
+def load_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed sales from the text lines of the yearly files, written once."""
+    conformed = sales.conform_sales_lines(spark.read.parquet(f"{folder}/sales_file_lines.parquet"))
+    return sales.write_sales(conformed, dataset_folder(spark, folder, "sales_from_lines")).drop("db_id")
+
+
 def load_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed, numbered postcode directory with violations, written once."""
     conformed = postcodes.conform_postcodes(Inputs(spark, folder).raw("postcode_geo"))
@@ -216,6 +222,12 @@ def value_requests(spark: SparkSession, folder: str) -> DataFrame:
     return overwrite(result, dataset_folder(spark, folder, "predictions"))
 
 
+def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Error percentiles of the back-test by property type and reliability status."""
+    i = Inputs(spark, folder)
+    return valuation.backtest_summary(valuation_backtest(spark, folder), i.sales)
+
+
 def valuation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return valuation.valuation_backtest(i.sales, i.postcodes, i.poi_geometry)

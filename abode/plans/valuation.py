@@ -10,30 +10,16 @@ joins from running again, and survives lost executors.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import scratch_root
 from ..operators import model
-from ..operators.comparables import comparable_sales
+from ..operators.comparables import comparable_sales, distinct_locations, distinct_sales
 from ..operators.pois import request_point_poi_counts, sales_poi_counts
 from ..sources.postcodes import has_grid_reference
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
-
-    Unlike an eager ``checkpoint()``, which runs the plan once to count and again
-    to save, this computes the plan a single time; the read-back plan has no
-    lineage to recompute if an executor is lost.
-    """
-    spark = df.sparkSession
-    path = f"{scratch_root(spark)}/stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+from ..sources.writes import materialize
 
 
 @dataclass
@@ -71,9 +57,15 @@ def fit(
     postcodes: DataFrame,
     poi_geometry: DataFrame,
     checkpoint: bool = True,
+    distinct: bool = False,
 ) -> Valuation:
-    """Build comparables, training rows and models for every request."""
-    comps = comparable_sales(requests, sales, postcodes)
+    """Build comparables, training rows and models for every request.
+
+    ``distinct`` says that sales and postcodes have no repeated located rows.
+    """
+    comps = comparable_sales(requests, sales, postcodes, distinct=distinct)
+    if checkpoint:
+        comps = materialize(comps)
     with_counts = sales_poi_counts(comps, requests, poi_geometry)
     if checkpoint:
         with_counts = materialize(with_counts)
@@ -113,10 +105,15 @@ def predictions(v: Valuation, poi_geometry: DataFrame) -> DataFrame:
 
 
 def value_requests(
-    requests: DataFrame, sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame, checkpoint: bool = True
+    requests: DataFrame,
+    sales: DataFrame,
+    postcodes: DataFrame,
+    poi_geometry: DataFrame,
+    checkpoint: bool = True,
+    distinct: bool = False,
 ) -> DataFrame:
     """Value every request of the feed."""
-    return predictions(fit(requests, sales, postcodes, poi_geometry, checkpoint), poi_geometry)
+    return predictions(fit(requests, sales, postcodes, poi_geometry, checkpoint, distinct), poi_geometry)
 
 
 def backtest_requests(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
@@ -149,7 +146,10 @@ def valuation_backtest(
     requests = backtest_requests(sales, postcodes)
     if checkpoint:
         requests = materialize(requests)
-    valued = value_requests(requests, sales, postcodes, poi_geometry, checkpoint)
+    lean = distinct_sales(sales), distinct_locations(postcodes)
+    if checkpoint:
+        lean = tuple(materialize(x) for x in lean)
+    valued = value_requests(requests, *lean, poi_geometry, checkpoint, distinct=True)
     actual = sales.select(F.col("db_id"), "price")
     return valued.join(actual, valued["request_id"] == actual["db_id"]).select(
         "db_id",
@@ -158,3 +158,14 @@ def valuation_backtest(
         "status",
         F.abs(F.col("predicted_price") - F.col("price")).alias("abs_error"),
     )
+
+
+def backtest_summary(backtest: DataFrame, sales: DataFrame) -> DataFrame:
+    """Error percentiles of a back-test by property type and reliability status."""
+    typed = backtest.join(sales.select("db_id", "property_type"), "db_id")
+    ranks = F.percentile_approx("abs_error", [0.5, 0.9, 0.95], 10_000)
+    return (
+        typed.groupBy("property_type", "status")
+        .agg(F.count(F.lit(1)).alias("n"), ranks.alias("_p"))
+        .select("property_type", "status", "n", *[F.col("_p")[i].cast("double").alias(p) for i, p in enumerate(("p50", "p90", "p95"))])
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.conform import parse_iso_date
-from .writes import write_once
+from .writes import overwrite
 
 FEATURE_COLUMNS = ("osm_type", "feature_id", "tags", "geom_type", "coordinates")
 STREET_COLUMNS = ("way_id", "seq", "node_id", "latitude", "longitude", "highway", "name")
@@ -76,5 +76,5 @@ def valid_requests(raw: DataFrame) -> DataFrame:
 
 def write_requests(checked: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
     """Write valid requests and quarantine the rest to a side table; returns the valid ones."""
-    write_once(checked.where(F.col("problem").isNotNull()), quarantine_path)
-    return write_once(checked.where(F.col("problem").isNull()), valid_path)
+    overwrite(checked.where(F.col("problem").isNotNull()), quarantine_path)
+    return overwrite(checked.where(F.col("problem").isNull()), valid_path)

@@ -87,11 +87,6 @@ def conform_postcodes(raw: DataFrame) -> DataFrame:
     return numbered.select("db_id", *cols, postcode_violations_column().alias("violations"))
 
 
-def postcode_table(raw: DataFrame) -> DataFrame:
-    """Conformed postcodes without violations: what analysis jobs read."""
-    return conform_postcodes(raw).drop("violations")
-
-
 def has_grid_reference() -> Column:
     return F.col("latitude") != F.lit(NO_GRID_LATITUDE).cast("decimal(11,8)")
 
@@ -110,16 +105,14 @@ def postcode_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-def write_postcodes(conformed: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def write_postcodes(conformed: DataFrame, path: str) -> DataFrame:
     """Write the conformed postcodes once, laid out for lookup by latitude and by postcode.
 
     Rows are range-partitioned and sorted by latitude, so box lookups skip row
     groups by their statistics; a Parquet bloom filter on postcode serves
     equality lookups on postcode.
     """
-    spark = conformed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = conformed.repartitionByRange(n, "latitude", "db_id").sortWithinPartitions("latitude", "db_id")
+    laid_out = conformed.repartitionByRange("latitude", "db_id").sortWithinPartitions("latitude", "db_id")
     return write_once(
         laid_out,
         path,

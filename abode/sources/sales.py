@@ -111,9 +111,31 @@ def conform_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales_table(raw: DataFrame) -> DataFrame:
-    """Conformed sales without violations: what analysis jobs read."""
-    return conform_sales(raw).drop("violations")
+# A field is bare, without comma or quote, or wholly in quotes with quotes inside doubled.
+_FIELD = r'(?:"[^"]*(?:""[^"]*)*+"|[^",]*)'
+_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD}){{{len(SALES_FILE_COLUMNS) - 1}}}\z"
+
+
+def conform_sales_lines(lines: DataFrame) -> DataFrame:
+    """Conformed, numbered sales from the text lines of headerless, quoted files.
+
+    ``lines`` has source_file, row_pos and line. Repeated lines of a file count
+    once. An empty field is an empty text. A line that is not 16 well-formed fields
+    keeps a row whose sales columns are null and whose violations are ['line'].
+    """
+    once = lines.groupBy("source_file", "line").agg(F.min("row_pos").alias("row_pos"))
+    # With a comma in front, every field is found after a comma, empty ones too.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",({_FIELD})"), 1)
+    plain = F.transform(
+        fields, lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    )
+    good = F.coalesce(F.col("line").rlike(_LINE), F.lit(False))
+    split = once.select("source_file", "row_pos", good.alias("_good"), plain.alias("_f"))
+    raw = number_sales(
+        split.select("source_file", "row_pos", "_good", *[F.when(F.col("_good"), F.get("_f", F.lit(i))).alias(c) for i, c in enumerate(SALES_FILE_COLUMNS)])
+    )
+    listed = F.when(F.col("_good"), sales_violations()).otherwise(F.array(F.lit("line")))
+    return raw.select("db_id", *conform_sales_columns(raw), "source_file", listed.alias("violations"))
 
 
 def price_paid_violations(raw: DataFrame) -> DataFrame:
@@ -128,32 +150,28 @@ def price_paid_violations(raw: DataFrame) -> DataFrame:
     ).select("db_id", "column_name", F.col("_raw")[F.col("column_name")].alias("raw_value"))
 
 
-def write_sales(conformed: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def write_sales(conformed: DataFrame, path: str) -> DataFrame:
     """Write the conformed sales once, laid out for lookup by postcode and transfer date.
 
     Rows are range-partitioned and sorted on (postcode, date_of_transfer, db_id):
     Parquet row-group statistics then skip most of the table for a postcode or
     date lookup. db_id in the range key splits a very common postcode across files.
     """
-    spark = conformed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = conformed.repartitionByRange(n, "postcode", "date_of_transfer", "db_id").sortWithinPartitions(
+    laid_out = conformed.repartitionByRange("postcode", "date_of_transfer", "db_id").sortWithinPartitions(
         "postcode", "date_of_transfer", "db_id"
     )
     return write_once(laid_out, path)
 
 
-def write_clustered_by_year(conformed: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+def write_clustered_by_year(conformed: DataFrame, path: str) -> DataFrame:
     """Rewrite sales partitioned by transfer year and clustered by postcode inside each year.
 
     A place-and-date lookup prunes whole year folders and, inside a year, skips
     row groups by postcode statistics. Returns db_id and transfer_year of the
     written table.
     """
-    spark = conformed.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with_year = conformed.withColumn("transfer_year", F.year("date_of_transfer"))
-    laid_out = with_year.repartitionByRange(n, "transfer_year", "postcode", "db_id").sortWithinPartitions(
+    laid_out = with_year.repartitionByRange("transfer_year", "postcode", "db_id").sortWithinPartitions(
         "transfer_year", "postcode", "db_id"
     )
     written = write_once(laid_out, path, partition_by=["transfer_year"])

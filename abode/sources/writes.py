@@ -7,10 +7,15 @@ rerun after a stopped job overwrites the partial folder and completes it once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from ..config import scratch_root
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,9 +61,56 @@ def write_once(
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it as read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Make ``df`` the current table at ``path`` and return it as read back.
+
+    Every run writes a folder of its own below ``path``; the file ``CURRENT``
+    names the latest one that committed. A failed write leaves the table before it
+    in place, and results held from earlier runs stay readable.
+    """
+    spark = df.sparkSession
+    run = f"run-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{run}")
+    fs, pointer = _fs_path(spark, f"{path}/CURRENT")
+    out = fs.create(pointer, True)
+    out.writeBytes(run)
+    out.close()
+    return spark.read.parquet(f"{path}/{run}")
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``overwrite`` last put at ``path``."""
+    run = spark.read.text(f"{path}/CURRENT").first()[0]
+    return spark.read.parquet(f"{path}/{run}")
+
+
+_stages = threading.local()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once and read it back, which cuts the lineage.
+
+    The table goes at the end of the surrounding ``stage_tables`` block, or else
+    when the session's driver ends.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    fs, folder = _fs_path(spark, path)
+    fs.deleteOnExit(folder)
+    for made in getattr(_stages, "open", []):
+        made.append(path)
+    return spark.read.parquet(path)
+
+
+@contextmanager
+def stage_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside this block when it ends."""
+    made: list[str] = []
+    _stages.open = [*getattr(_stages, "open", []), made]
+    try:
+        yield
+    finally:
+        _stages.open = [x for x in _stages.open if x is not made]
+        for path in made:
+            fs, folder = _fs_path(spark, path)
+            fs.delete(folder, True)

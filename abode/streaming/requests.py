@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.valuation import value_requests
 from ..schemas import RAW_REQUEST_SCHEMA
 from ..sources.extracts import request_table
-from ..sources.writes import path_exists
+from ..sources.writes import path_exists, stage_tables
 
 
 def _value_batch(sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame, root: str):
@@ -26,16 +26,17 @@ def _value_batch(sales: DataFrame, postcodes: DataFrame, poi_geometry: DataFrame
         spark = batch.sparkSession
         checked = request_table(batch)
         if path_exists(spark, predictions_path):
-            done = spark.read.parquet(predictions_path).select("request_id")
+            done = spark.read.schema("request_id long").parquet(predictions_path)
             checked = checked.join(done, "request_id", "left_anti")
         if path_exists(spark, quarantine_path):
-            refused = spark.read.parquet(quarantine_path).select("request_id")
+            refused = spark.read.schema("request_id long").parquet(quarantine_path)
             checked = checked.join(refused, "request_id", "left_anti")
         checked.where(F.col("problem").isNotNull()).write.mode("append").parquet(quarantine_path)
         valid = checked.where(F.col("problem").isNull()).select(
             "request_id", "latitude", "longitude", "query_date", "property_type"
         )
-        value_requests(valid, sales, postcodes, poi_geometry).write.mode("append").parquet(predictions_path)
+        with stage_tables(spark):
+            value_requests(valid, sales, postcodes, poi_geometry).write.mode("append").parquet(predictions_path)
 
     return handle
 

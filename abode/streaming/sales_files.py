@@ -47,7 +47,7 @@ def _append_new_lines(target: str):
         if path_exists(spark, target):
             files = [r[0] for r in lines.select("source_file").distinct().collect()]
             existing = (
-                spark.read.parquet(target)
+                spark.read.schema("source_file string, row_pos long").parquet(target)
                 .where(F.col("source_file").isin(files))
                 .select("source_file", "row_pos")
             )

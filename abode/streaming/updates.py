@@ -41,11 +41,11 @@ def _apply_batch(sales: DataFrame, root: str):
         spark = batch.sparkSession
         new = batch.dropDuplicates(["row_pos"])
         if path_exists(spark, log_path):
-            new = new.join(spark.read.parquet(log_path).select("row_pos"), "row_pos", "left_anti")
+            new = new.join(spark.read.schema(batch.schema).parquet(log_path).select("row_pos"), "row_pos", "left_anti")
         new.write.mode("append").parquet(log_path)
 
         touched = batch.select(KEY).distinct()
-        log = spark.read.parquet(log_path).join(touched, KEY, "left_semi")
+        log = spark.read.schema(batch.schema).parquet(log_path).join(touched, KEY, "left_semi")
         base = sales.join(touched, KEY, "left_semi")
         decided = decide_updates(base, conform_updates(log))
         state = current_sales(base, decided).withColumn("deleted", F.lit(False))

@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 RAW_TABLES = (
     "price_paid",
@@ -76,7 +75,3 @@ def diff(spark_rows, duck_rows, tol: float = 1e-6) -> str | None:
             elif x != y:
                 return f"row {i}: {ra} != {rb}"
     return None
-
-
-def as_frame(cols, rows) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=cols)

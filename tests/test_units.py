@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -135,7 +134,3 @@ def test_relevant_pois_keys_are_case_sensitive(spark):
         {"osm_type": F.lit("node"), "geom_type": F.lit("Point")})
     got = {r.feature_id: r.matched_keys for r in pois.relevant_pois(df).collect()}
     assert got == {3: ["amenity", "shop"]}
-
-
-def test_decimal_offsets_use_exact_coordinates():
-    assert float(Decimal("51.12345678")) - 51.0 == pytest.approx(0.12345678, abs=1e-12)
