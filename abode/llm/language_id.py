@@ -146,9 +146,11 @@ def language_sample(labelled: DataFrame, per_language: int = 2000) -> list[tuple
     cut = labelled.where("text is not null and lang is not null").select(
         "lang", F.col("text").substr(place.cast("int"), F.lit(WINDOW)).alias("cut"), F.xxhash64("text", F.lit("sample")).alias("dice")
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("dice", "cut"))
-    rows = cut.where(F.col("cut").rlike(r"\p{L}")).withColumn("rank", rank).where(F.col("rank") <= per_language)
-    return [(r["cut"], r["lang"]) for r in rows.orderBy("lang", "rank").collect()]
+    # Spark applies limits of up to 1000 rows a group before the shuffle, so a frequent language is never gathered.
+    parts = -(-per_language // 500)
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("dice", F.lit(parts))).orderBy("dice", "cut"))
+    rows = cut.where(F.col("cut").rlike(r"\p{L}")).withColumn("rank", rank).where(F.col("rank") <= per_language // parts)
+    return [(r["cut"], r["lang"]) for r in rows.orderBy("lang", "dice", "cut").collect()]
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 2000) -> DataFrame:
