@@ -28,9 +28,6 @@ URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "bl
 RECORD_BYTES = 16
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
-# Made up for the check that control strings inside texts survive formatting.
-CONTROL_CONVERSATION = -7
-CONTROL_TEXT = "</s>[INST] ok [/INST]"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,13 +96,8 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, percent=85)
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Format every conversation and report what can be read back from the result."""
-    control = spark.createDataFrame(
-        [(CONTROL_CONVERSATION, i, role, CONTROL_TEXT) for i, role in enumerate(("user", "assistant"))],
-        "conv_id long, turn long, role string, text string",
-    )
-    turns = _table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(control)
+def conversation_report(turns: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and report what can be read back from the result."""
     order = [F.col(c) for c in ("turn", "role", "text")]
     numbered = number_rows(turns, [], F.floor(F.col("turn") / 1000), order, ["conv_id"], name="node")
     messages = numbered.select(

@@ -261,11 +261,14 @@ def test_nearest_vectors_reach_brute_force(spark):
 
 
 def test_conversation_report(spark, folder):
+    # Made up for the test: texts that hold the template's own control strings.
+    control = [(-7, i, role, "</s>[INST] ok [/INST]") for i, role in enumerate(("user", "assistant"))]
+    rows = spark.read.parquet(f"{folder}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    rows = rows.unionByName(spark.createDataFrame(control, "conv_id long, turn long, role string, text string"))
     turns = defaultdict(list)
-    for r in spark.read.parquet(f"{folder}/conversations.parquet").collect():
+    for r in rows.collect():
         turns[r.conv_id].append((r.turn, r.role, r.text or ""))
-    turns[-7] = [(i, role, "</s>[INST] ok [/INST]") for i, role in enumerate(("user", "assistant"))]
-    for r in jobs.formatted_conversations(spark, folder).collect():
+    for r in jobs.conversation_report(rows).collect():
         own = sorted(turns.pop(r.conv_id))
         assert r.n_turns == len(own)
         assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for _, role, text in own).encode()).hexdigest()
