@@ -68,6 +68,7 @@ LOADED_FROM = {
     "sales_by_year": "price_paid",
     "sales_from_lines": "sales_file_lines",
     "postcodes": "postcode_geo",
+    "postcodes_from_lines": "postcode_file_lines",
     "features": "map_features",
     "poi_geometry": "map_features",
     "street_vertices": "street_vertices",

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Largest value of an unsigned 32-bit integer column.
 UINT32_MAX = 4294967295
@@ -35,9 +36,20 @@ def parse_iso_date(raw: Column) -> Column:
     return F.when(ok, F.try_to_date(raw, "yyyy-MM-dd"))
 
 
+def parse_whole(raw: Column, kind: str) -> Column:
+    """Whole number from digits with an optional minus, null if ``kind`` cannot hold it."""
+    return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(kind))
+
+
+def parse_decimal(raw: Column, kind: DecimalType) -> Column:
+    """Decimal from plain text, null if ``kind`` cannot hold it exactly; no exponents."""
+    exact = rf"\A-?[0-9]+(?:\.[0-9]{{1,{kind.scale}}}0*)?\z"
+    return F.when(raw.rlike(exact), raw.try_cast(kind))
+
+
 def rtrim_blanks(raw: Column) -> Column:
     """Text without trailing blanks (keys are compared after this)."""
-    return F.regexp_replace(raw, " +$", "")
+    return F.rtrim(raw)
 
 
 def violations(checks: Iterable[tuple[str, Column]]) -> Column:

@@ -10,6 +10,7 @@ side, so a request with millions of comparables never lands in one task. The
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from ..functions.numbering import number_rows
 FEATURES = ("d_lat", "d_lon", "poi_count", "days", "one")
 COEFFICIENTS = ("b_lat", "b_lon", "b_poi", "b_days", "b_one")
 PAIRS = [(i, j) for i in range(5) for j in range(i, 5)]
+# A request with more training rows than this is shuffled in 256 blocks, others in one.
+BLOCK_ROWS = 1 << 16
 
 
 def shuffle_key(seed: int = SHUFFLE_SEED) -> Column:
@@ -42,24 +45,25 @@ def training_rows(
     """Labelled, reproducibly shuffled rows of each request, with n and in_train.
 
     position numbers a request's priced comparables from 0 by (shuffle key,
-    db_id, latitude, longitude). The first two hex digits of the key cut each
-    request into blocks numbered by separate window tasks.
+    db_id, latitude, longitude). The first two hex digits of the key cut large
+    requests into blocks numbered by separate window tasks.
     """
     rows = comparables_with_counts.where(F.col("price").isNotNull()).withColumn("_key", shuffle_key(seed))
+    sizes = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
+    first_digits = F.conv(F.substring("_key", 1, 2), 16, 10).cast("long")
     numbered = number_rows(
-        rows,
+        rows.join(sizes, "request_id"),
         order_keys=[],
-        block=F.conv(F.substring("_key", 1, 2), 16, 10).cast("long"),
+        block=F.when(F.col("n") > BLOCK_ROWS, first_digits).otherwise(F.lit(0)),
         tiebreak=[F.col("_key"), F.col("db_id"), F.col("latitude"), F.col("longitude")],
         partition_keys=["request_id"],
         start=0,
         name="position",
     )
-    sizes = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n"))
     req = requests.select(
         "request_id", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"), "query_date"
     )
-    feats = numbered.join(req, "request_id").join(sizes, "request_id")
+    feats = numbered.join(req, "request_id")
     return feats.select(
         "request_id",
         F.col("position").cast("int").alias("position"),
@@ -92,7 +96,7 @@ def _moments(train: DataFrame) -> DataFrame:
     return train.groupBy("request_id").agg(*aggs)
 
 
-def _cholesky_solve(alpha: float) -> list[tuple[str, Column]]:
+def _cholesky_solve(alpha: float | Column) -> list[tuple[str, Column]]:
     """Staged columns solving (S + m alpha I) b = t by an unrolled 5 x 5 Cholesky.
 
     The matrix is symmetric positive definite for m >= 1, so no pivoting is
@@ -126,11 +130,17 @@ def ridge_coefficients(rows: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFrame
     The constant is an ordinary, penalised column and nothing is standardised.
     One row per request with at least one training row.
     """
-    solved = _moments(rows.where("in_train"))
+    return _solved(_moments(rows.where("in_train")), alpha)
+
+
+def _solved(moments: DataFrame, alpha: float | Column, *settings: str) -> DataFrame:
+    """The ridge coefficients for each row of moments, which may carry ``settings`` columns."""
+    solved = moments
     for name, expr in _cholesky_solve(alpha):
         solved = solved.withColumn(name, expr)
     return solved.select(
         "request_id",
+        *settings,
         F.col("m").cast("long").alias("n_train"),
         *[F.col(f"b{i}").alias(name) for i, name in enumerate(COEFFICIENTS)],
     )
@@ -188,3 +198,54 @@ def status_column(min_sample: int = MIN_SAMPLE, max_nrmse: float = MAX_NRMSE) ->
 def request_status(sizes: DataFrame, metrics: DataFrame, **thresholds) -> DataFrame:
     joined = sizes.join(metrics.select("request_id", "rmse", "price_range", "nrmse"), "request_id", "left")
     return joined.select("request_id", "n", "nrmse", status_column(**thresholds).alias("status"))
+
+
+# Ridge penalties and left-out features that ``compare_settings`` tries by default.
+ALPHAS = (0.001, 0.01, 0.1, 1.0)
+DROPPED = {"none": (), "place": ("d_lat", "d_lon"), "poi": ("poi_count",), "days": ("days",)}
+
+
+def compare_settings(
+    rows: DataFrame,
+    sizes: DataFrame,
+    alphas: Sequence[float] = ALPHAS,
+    dropped: Mapping[str, Sequence[str]] = DROPPED,
+) -> DataFrame:
+    """Held-out error of every ridge penalty with every set of features left out.
+
+    All settings share one pass over the training rows: a request's sums are
+    taken once, and a left-out feature's sums are set to zero, which makes its
+    coefficient zero and leaves the others as if it were absent. Returns one row
+    per setting with the number of held-out rows, their root mean squared error
+    and how many requests the setting makes 'ok'.
+    """
+    keys = ["alpha", "dropped"]
+    pairs = [(float(a), name) for a in alphas for name in dropped]
+    settings = [
+        F.struct(F.lit(a).alias("alpha"), F.lit(name).alias("dropped"), F.array(*[F.lit(f in dropped[name]) for f in FEATURES]).alias("_gone"))
+        for a, name in pairs
+    ]
+    moments = _moments(rows.where("in_train")).select("*", F.inline(F.array(*settings)))
+    gone = [F.col("_gone")[i] for i in range(len(FEATURES))]
+    kept = {f"s{i}{j}": F.when(gone[i] | gone[j], 0.0).otherwise(F.col(f"s{i}{j}")) for i, j in PAIRS}
+    kept |= {f"t{i}": F.when(gone[i], 0.0).otherwise(F.col(f"t{i}")) for i in range(len(FEATURES))}
+    coefficients = _solved(moments.withColumns(kept), F.col("alpha"), *keys)
+    held = rows.where(~F.col("in_train")).join(coefficients.drop("n_train"), "request_id")
+    err = F.col("price").cast("double") - score()
+    each = held.groupBy("request_id", *keys).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum(err * err).alias("_squares"),
+        (F.max("price") - F.min("price")).alias("price_range"),
+    )
+    rmse = F.sqrt(F.col("_squares") / F.col("n_test"))
+    judged = each.join(sizes, "request_id").withColumns(
+        {"rmse": rmse, "nrmse": F.when(F.col("price_range") != 0, rmse / F.col("price_range"))}
+    )
+    total = judged.groupBy(*keys).agg(
+        F.sum("n_test").alias("n_test"),
+        F.sqrt(F.sum("_squares") / F.sum("n_test")).alias("rmse"),
+        F.count_if(status_column() == "ok").alias("ok_requests"),
+    )
+    return rows.sparkSession.createDataFrame(pairs, "alpha double, dropped string").join(total, keys, "left").select(
+        *keys, F.coalesce("n_test", F.lit(0)).alias("n_test"), "rmse", F.coalesce("ok_requests", F.lit(0)).alias("ok_requests")
+    )

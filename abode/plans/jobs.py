@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import dataset_folder
 from ..functions import geo
-from ..operators import boxes, comparables, pois, streets, updates
+from ..operators import boxes, comparables, model, pois, streets, updates
 from ..sources import extracts, postcodes, sales
 from ..sources.writes import overwrite, write_once
 from . import audits, maps, valuation
@@ -40,6 +40,12 @@ def load_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     return postcodes.write_postcodes(conformed, dataset_folder(spark, folder, "postcodes"))
 
 
+def load_postcode_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed postcodes from the text lines of the directory file, written once."""
+    conformed = postcodes.conform_postcode_lines(spark.read.parquet(f"{folder}/postcode_file_lines.parquet"))
+    return postcodes.write_postcodes(conformed, dataset_folder(spark, folder, "postcodes_from_lines")).drop("db_id")
+
+
 def load_map_features(spark: SparkSession, folder: str) -> DataFrame:
     """One row per map feature, written once."""
     return Inputs(spark, folder).features
@@ -186,7 +192,10 @@ def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return _fit(spark, folder).sizes
+    """Priced comparables of each request; needs no points of interest."""
+    i = Inputs(spark, folder)
+    comps = comparables.comparable_sales(i.requests, i.sales, i.postcodes)
+    return model.sample_sizes(i.requests, comps.where(F.col("price").isNotNull()))
 
 
 def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,6 +214,12 @@ def request_status(spark: SparkSession, folder: str) -> DataFrame:
     return _fit(spark, folder).status
 
 
+def compare_model_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the valuation model by ridge penalty and left-out features."""
+    v = _fit(spark, folder)
+    return model.compare_settings(v.rows, v.sizes)
+
+
 def model_report(spark: SparkSession, folder: str) -> DataFrame:
     return _fit(spark, folder).report()
 

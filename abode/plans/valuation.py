@@ -22,6 +22,10 @@ from ..sources.postcodes import has_grid_reference
 from ..sources.writes import materialize
 
 
+# What the model needs of a comparable sale.
+MODEL_COLUMNS = ("request_id", "db_id", "price", "date_of_transfer", "latitude", "longitude")
+
+
 @dataclass
 class Valuation:
     """The stages of one valuation run; each attribute is a DataFrame."""
@@ -63,7 +67,7 @@ def fit(
 
     ``distinct`` says that sales and postcodes have no repeated located rows.
     """
-    comps = comparable_sales(requests, sales, postcodes, distinct=distinct)
+    comps = comparable_sales(requests, sales, postcodes, distinct=distinct).select(*MODEL_COLUMNS)
     if checkpoint:
         comps = materialize(comps)
     with_counts = sales_poi_counts(comps, requests, poi_geometry)

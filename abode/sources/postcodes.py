@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType
 
 from ..config import NO_GRID_LATITUDE
-from ..functions.conform import longer_than_chars, rtrim_blanks, violations
+from ..functions.conform import longer_than_chars, parse_decimal, parse_whole, rtrim_blanks, violations
 from ..functions.numbering import number_rows
 from ..schemas import POSTCODE_FILE_SCHEMA
 from .writes import write_once
@@ -87,6 +88,45 @@ def conform_postcodes(raw: DataFrame) -> DataFrame:
     return numbered.select("db_id", *cols, postcode_violations_column().alias("violations"))
 
 
+def conform_postcode_lines(lines: DataFrame) -> DataFrame:
+    r"""Conformed, numbered postcodes from the text lines of a headerless, unquoted file.
+
+    ``lines`` has row_pos and line. Repeated lines count once, and \N stands for
+    null. A number that is not plain decimal text, or that its column cannot
+    hold exactly, is null and listed in violations. A line without exactly 17
+    fields keeps a row whose postcode columns are null and whose violations are
+    ['line'].
+    """
+    once = lines.groupBy("line").agg(F.min("row_pos").alias("row_pos"))
+    split = once.select("row_pos", F.split("line", ",", -1).alias("_f"))
+    split = split.withColumn("_good", F.coalesce(F.size("_f") == len(POSTCODE_COLUMNS), F.lit(False)))
+    typed, unread = [], []
+    for i, field in enumerate(POSTCODE_FILE_SCHEMA.fields):
+        text = F.when(F.col("_good"), F.nullif(F.get("_f", F.lit(i)), F.lit(r"\N")))
+        if isinstance(field.dataType, StringType):
+            value = text
+        elif isinstance(field.dataType, DecimalType):
+            value = parse_decimal(text, field.dataType)
+        else:
+            value = parse_whole(text, field.dataType.simpleString())
+        typed.append(value.alias(field.name))
+        if field.name in NULLABLE:
+            unread.append((field.name, text.isNotNull() & value.isNull()))
+    numbered = number_rows(
+        split.select("row_pos", "_good", *typed, violations(unread).alias("_unread")),
+        order_keys=[],
+        block=F.floor(F.col("row_pos") / BLOCK_ROWS),
+        tiebreak=[F.col("row_pos")],
+        name="db_id",
+    )
+    listed = F.array_sort(F.concat(postcode_violations_column(), "_unread"))
+    return numbered.select(
+        "db_id",
+        *[rtrim_blanks(F.col(c)).alias(c) if c == "postcode" else F.col(c) for c in POSTCODE_COLUMNS],
+        F.when(F.col("_good"), listed).otherwise(F.array(F.lit("line"))).alias("violations"),
+    )
+
+
 def has_grid_reference() -> Column:
     return F.col("latitude") != F.lit(NO_GRID_LATITUDE).cast("decimal(11,8)")
 

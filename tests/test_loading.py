@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from abode.operators.comparables import dedup_located, dedup_located_sales, located_sales
 from abode.plans import jobs
 from abode.plans.inputs import Inputs
+from abode.sources.postcodes import conform_postcode_lines
 from abode.sources.sales import conform_sales_lines
 from abode.sources.writes import current_table, materialize, overwrite, stage_tables
 from abode.streaming.sales_files import ingested_sales, start_sales_file_ingest
@@ -83,3 +84,27 @@ def test_sales_lines(spark):
     assert (rows[1].price, rows[1].violations) == (None, ["price"])
     assert all(r.violations == ["line"] and r.postcode is None for r in rows[2:5])
     assert rows[5].town_city == "" and "price" in rows[5].violations
+
+
+def test_postcode_lines(spark):
+    # Postcodes and places are made up for the test.
+    good = "AB1 2CD ,live,small,397980,510813,1,England,54.39363920,-2.02927239,AB12CD,AB12CD,AB1 2CD,AB,AB1,AB1 2,AB1,2CD"
+    lines = [
+        (1, good),
+        (7, good),
+        (2, good.replace("397980,510813", r"\N,\N").replace("live", '"live"')),
+        (3, good.replace("397980", "3.9e5").replace("54.39363920", "54.393639201").replace("small", "")),
+        (4, good.replace("54.39363920", "54.3936392000").replace(",1,", ",9999999999,")),
+        (5, good[:50]),
+        (6, None),
+        (8, good + ","),
+        (9, good.replace("England", r"\N")),
+    ]
+    rows = conform_postcode_lines(spark.createDataFrame(lines, "row_pos long, line string")).orderBy("db_id").collect()
+    assert [r.db_id for r in rows] == list(range(1, 9))
+    assert (rows[0].postcode, rows[0].easting, str(rows[0].longitude), rows[0].violations) == ("AB1 2CD", 397980, "-2.02927239", [])
+    assert (rows[1].easting, rows[1].status, rows[1].violations) == (None, '"live"', ["status"])
+    assert (rows[2].usertype, rows[2].violations) == ("", ["easting", "latitude", "usertype"])
+    assert (str(rows[3].latitude), rows[3].violations) == ("54.39363920", ["positional_quality_indicator"])
+    assert all(rows[i].violations == ["line"] and rows[i].postcode is None for i in (4, 5, 6))
+    assert (rows[7].country, rows[7].violations) == (None, ["country"])
