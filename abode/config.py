@@ -60,12 +60,11 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 # Part of every loaded table's folder; raise it when a table's layout or rules change.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 # Raw tables that each loaded table is made from. Tables not listed are replaced on every run.
 LOADED_FROM = {
     "sales": "price_paid",
-    "sales_by_year": "price_paid",
     "sales_from_lines": "sales_file_lines",
     "postcodes": "postcode_geo",
     "postcodes_from_lines": "postcode_file_lines",

@@ -10,7 +10,7 @@ postcode over many join keys, so no single task receives all of its sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, DATE_WINDOW_DAYS, KM_PER_DEG, NO_GRID_LATITUDE, POI_RADIUS_KM
@@ -92,6 +92,13 @@ def box_postcodes(
     return joined.select("request_id", "postcode_db_id", "postcode", "country", "latitude", "longitude")
 
 
+def _window_years(requests: DataFrame, window_days: int) -> Column:
+    """The calendar years that the requests' date windows touch, as one array found at run time."""
+    first, last = F.date_sub("query_date", window_days), F.date_add("query_date", window_days)
+    years = requests.select(F.explode(F.sequence(F.year(first), F.year(last))).alias("year"))
+    return years.agg(F.collect_set("year")).scalar()
+
+
 def request_sale_matches(
     requests: DataFrame,
     sales: DataFrame,
@@ -104,8 +111,12 @@ def request_sale_matches(
     """Every (request, sale, postcode row) with the sale in the padded box, of the
     request's property type (exact case) and within ``window_days`` of its date.
 
-    Sales with a null date never match; null prices stay.
+    Sales with a null date never match; null prices stay. Where sales carry the
+    ``transfer_year`` that partitions their table, only the years that some request
+    needs are read.
     """
+    if "transfer_year" in sales.columns:
+        sales = sales.where(F.array_contains(_window_years(requests, window_days), F.col("transfer_year")))
     width = 2 * window_days + 1
     in_box = box_postcodes(requests, postcodes, box_deg, radius_km, km_per_deg)
     req = requests.select("request_id", "query_date", F.col("property_type").alias("_type"))

@@ -30,12 +30,17 @@ class Inputs:
         return read_raw(self.spark, self.folder, name)
 
     @cached_property
-    def sales(self) -> DataFrame:
-        """Conformed sales without violations."""
+    def sales_by_year(self) -> DataFrame:
+        """Conformed sales without violations, with the ``transfer_year`` that partitions them."""
         conformed = sales.conform_sales(self.raw("price_paid"))
         path = dataset_folder(self.spark, self.folder, "sales")
         return sales.write_sales(conformed, path).drop("violations")
 
+    @property
+    def sales(self) -> DataFrame:
+        """Conformed sales without violations."""
+        return self.sales_by_year.drop("transfer_year")
+
     @cached_property
     def postcodes(self) -> DataFrame:
         """Conformed postcodes without violations."""

@@ -23,15 +23,15 @@ from .inputs import Inputs
 
 
 def load_price_paid(spark: SparkSession, folder: str) -> DataFrame:
-    """Conformed, numbered sales with violations, written once for lookup by postcode and date."""
+    """Conformed, numbered sales with violations, written once for lookup by date and postcode."""
     conformed = sales.conform_sales(Inputs(spark, folder).raw("price_paid"))
-    return sales.write_sales(conformed, dataset_folder(spark, folder, "sales"))
+    return sales.write_sales(conformed, dataset_folder(spark, folder, "sales")).drop("transfer_year")
 
 
 def load_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed sales from the text lines of the yearly files, written once."""
     conformed = sales.conform_sales_lines(spark.read.parquet(f"{folder}/sales_file_lines.parquet"))
-    return sales.write_sales(conformed, dataset_folder(spark, folder, "sales_from_lines")).drop("db_id")
+    return sales.write_sales(conformed, dataset_folder(spark, folder, "sales_from_lines")).drop("db_id", "transfer_year")
 
 
 def load_postcodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +77,8 @@ def postcode_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales rewritten partitioned by transfer year, clustered by postcode."""
-    return sales.write_clustered_by_year(
-        Inputs(spark, folder).sales, dataset_folder(spark, folder, "sales_by_year")
-    )
+    """The transfer year under which the loaded table, clustered by postcode, keeps each sale."""
+    return Inputs(spark, folder).sales_by_year.select("db_id", "transfer_year")
 
 
 def table_preview(spark: SparkSession, folder: str, limit: int | None = 5) -> DataFrame:
@@ -117,13 +115,13 @@ def unlocated_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_sale_matches(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return comparables.request_sale_matches(i.requests, i.sales, i.postcodes)
+    return comparables.request_sale_matches(i.requests, i.sales_by_year, i.postcodes)
 
 
 def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Comparables of the current batch of requests, overwriting the located-sales table."""
     i = Inputs(spark, folder)
-    result = comparables.comparable_sales(i.requests, i.sales, i.postcodes)
+    result = comparables.comparable_sales(i.requests, i.sales_by_year, i.postcodes)
     return overwrite(result, dataset_folder(spark, folder, "located_sales"))
 
 
@@ -161,7 +159,7 @@ def postcode_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    comps = comparables.comparable_sales(i.requests, i.sales, i.postcodes)
+    comps = comparables.comparable_sales(i.requests, i.sales_by_year, i.postcodes)
     return pois.sales_poi_counts(comps, i.requests, i.poi_geometry).select(
         "request_id", "db_id", "latitude", "longitude", "poi_count"
     )
@@ -177,7 +175,7 @@ def request_point_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit(spark: SparkSession, folder: str) -> valuation.Valuation:
     i = Inputs(spark, folder)
-    return valuation.fit(i.requests, i.sales, i.postcodes, i.poi_geometry)
+    return valuation.fit(i.requests, i.sales_by_year, i.postcodes, i.poi_geometry)
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +192,7 @@ def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def sample_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Priced comparables of each request; needs no points of interest."""
     i = Inputs(spark, folder)
-    comps = comparables.comparable_sales(i.requests, i.sales, i.postcodes)
+    comps = comparables.comparable_sales(i.requests, i.sales_by_year, i.postcodes)
     return model.sample_sizes(i.requests, comps.where(F.col("price").isNotNull()))
 
 
@@ -233,7 +231,7 @@ def value_requests(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     checked = extracts.request_table(i.raw("valuation_requests"))
     overwrite(checked.where(F.col("problem").isNotNull()), dataset_folder(spark, folder, "requests_quarantine"))
-    result = valuation.value_requests(i.requests, i.sales, i.postcodes, i.poi_geometry)
+    result = valuation.value_requests(i.requests, i.sales_by_year, i.postcodes, i.poi_geometry)
     return overwrite(result, dataset_folder(spark, folder, "predictions"))
 
 

@@ -151,28 +151,14 @@ def price_paid_violations(raw: DataFrame) -> DataFrame:
 
 
 def write_sales(conformed: DataFrame, path: str) -> DataFrame:
-    """Write the conformed sales once, laid out for lookup by postcode and transfer date.
+    """Write the conformed sales once, laid out for lookup by transfer date and postcode.
 
-    Rows are range-partitioned and sorted on (postcode, date_of_transfer, db_id):
-    Parquet row-group statistics then skip most of the table for a postcode or
-    date lookup. db_id in the range key splits a very common postcode across files.
-    """
-    laid_out = conformed.repartitionByRange("postcode", "date_of_transfer", "db_id").sortWithinPartitions(
-        "postcode", "date_of_transfer", "db_id"
-    )
-    return write_once(laid_out, path)
-
-
-def write_clustered_by_year(conformed: DataFrame, path: str) -> DataFrame:
-    """Rewrite sales partitioned by transfer year and clustered by postcode inside each year.
-
-    A place-and-date lookup prunes whole year folders and, inside a year, skips
-    row groups by postcode statistics. Returns db_id and transfer_year of the
-    written table.
+    The table is partitioned by ``transfer_year`` (null without a date) and sorted
+    by postcode within each year: a lookup by date reads only its years, and
+    Parquet row-group statistics skip most of a year for a postcode. db_id in the
+    range key splits a very common postcode across files.
     """
+    layout = ("transfer_year", "postcode", "db_id")
     with_year = conformed.withColumn("transfer_year", F.year("date_of_transfer"))
-    laid_out = with_year.repartitionByRange("transfer_year", "postcode", "db_id").sortWithinPartitions(
-        "transfer_year", "postcode", "db_id"
-    )
-    written = write_once(laid_out, path, partition_by=["transfer_year"])
-    return written.select("db_id", F.col("transfer_year").cast("int"))
+    laid_out = with_year.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    return write_once(laid_out, path, partition_by=["transfer_year"])
