@@ -3,10 +3,11 @@
 Each document's set of word shingles gets a MinHash signature. The forest holds
 several orders of the signatures: order i starts at the i-th group of values and
 goes on cyclically. Documents that share a prefix in one order are neighbours
-there and form a region. Regions tie documents into candidate groups; a group
-that is too large for one task is divided again by longer prefixes, as deep as
-its own crowding asks. Within each group every pair that can reach the
-similarity is confirmed on the full sets.
+there and form a region. Regions tie documents into candidate groups. Within
+each group every pair that can reach the similarity is confirmed on the full
+sets. A group that is too large for one task is confirmed region by region. In a
+region that is itself too large, parts of it are linked through a document that
+they share; what this leaves unlinked is compared with the whole region.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
@@ -83,40 +84,51 @@ def _regions(sets: DataFrame, orders: int, depth: int, length: int) -> DataFrame
     return sets.select("*", F.explode(F.array(*keys)).alias("team"))
 
 
-def _crowded(sets: DataFrame, orders: int, length: int, most: int) -> DataFrame:
-    """Divide crowded candidate groups into teams of about ``most`` documents.
+def _blocks(n: Column, n_shingles: Column, docs: float, shingles: float) -> Column:
+    """Into how many blocks to deal so many documents, with ``docs`` and ``shingles`` a block at most on average."""
+    return F.ceil(F.greatest(n / docs, n_shingles / shingles)).cast("int")
 
-    Each order goes down to the first depth at which a region is small enough.
-    Documents that agree in a whole signature but still crowd a region are dealt
-    into parts, each with the region's first document, which links them.
+
+def _first_teams(regions: DataFrame) -> DataFrame:
+    """Teams that confirm small regions whole and link most documents of crowded ones.
+
+    Regions with the same members make one team. A document in crowded regions is
+    dealt to a part of the largest; each part also holds the region's first document.
+    """
+    small = regions.where("parts = 1").select("doc_id", F.xxhash64("n", "members").alias("team")).distinct()
+    crowded = regions.where("parts > 1")
+    home = crowded.groupBy("doc_id").agg(F.max(F.struct("n", "team", "parts")).alias("h")).select("doc_id", "h.*")
+    dealt = home.select("doc_id", "team", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"))
+    heads = crowded.where("doc_id = pivot").select("doc_id", "team", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return small.unionByName(dealt.unionByName(heads).select("doc_id", F.xxhash64("team", "part").alias("team")).distinct())
+
+
+def _open_teams(crowded: DataFrame, labels: DataFrame, docs: int, shingles: int) -> DataFrame:
+    """Teams for the pairs of crowded regions that are neither linked nor compared yet.
+
+    Most documents of a region of near copies are linked by now. Each of the
+    others (``open``) meets every document of the region, block by block.
     """
-    done, rest = [], sets
-    depth = length // orders
-    while True:
-        depth = min(2 * depth, length)
-        keyed = _regions(rest.drop("team").distinct(), orders, depth, length)
-        crowd = keyed.groupBy("team").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-        keyed = written(keyed.join(crowd, "team"), "regions")
-        done.append(keyed.where((F.col("n") > 1) & (F.col("n") <= most)).select("doc_id", "team"))
-        rest = keyed.where(F.col("n") > most)
-        if rest.isEmpty():
-            break
-        if depth == length:
-            parts = F.ceil(F.col("n") / most).cast("int")
-            own = F.xxhash64("team", F.pmod(F.xxhash64("doc_id"), parts))
-            done.append(rest.where("doc_id <> pivot").select("doc_id", own.alias("team")))
-            heads = rest.where("doc_id = pivot").select("doc_id", "team", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-            done.append(heads.select("doc_id", F.xxhash64("team", F.col("part").cast("long")).alias("team")))
-            break
-        rest = rest.select(*sets.columns)
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    return out.distinct()
+    named = crowded.join(labels, crowded.doc_id == labels.node, "left").select(
+        "doc_id", "n_shingles", "team", F.coalesce("label", "doc_id").alias("label")
+    )
+    main = named.groupBy("team", "label").agg(F.count("*").alias("n")).groupBy("team").agg(F.max(F.struct("n", "label")).alias("main"))
+    named = written(named.join(main, "team").withColumn("open", F.col("label") != F.col("main.label")).drop("main", "label"), "named")
+    sizes = [
+        _blocks(F.count_if(rows), F.sum(F.when(rows, F.col("n_shingles")).otherwise(0)), docs / 2, shingles / 2)
+        for rows in (F.col("open"), ~F.col("open"))
+    ]
+    size = named.groupBy("team").agg(sizes[0].alias("left"), sizes[1].alias("linked")).where("left > 0")
+    dice = F.xxhash64("doc_id")
+    own = F.when(F.col("open"), F.pmod(dice, "left")).otherwise(F.col("left") + F.pmod(dice, "linked")).cast("int")
+    last = F.when(F.col("open"), F.col("left") + F.col("linked")).otherwise(F.col("left")) - 1
+    pairs = named.join(size, "team").select("doc_id", "open", "team", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    team = F.xxhash64("team", F.least("own", "other"), F.greatest("own", "other"))
+    return pairs.where("own <> other").select("doc_id", team.alias("team"), "open")
 
 
 def _confirmed(k: int, percent: int):
-    """Links among the documents of one team, as a team of its own for each component found."""
+    """Links of a team's ``open`` documents with all of it, as a team of its own for each component found."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -132,28 +144,21 @@ def _confirmed(k: int, percent: int):
         posting = owner[by_token]
         begin = np.searchsorted(token[by_token], np.arange(len(seen) + 1))
         mine = np.searchsorted(owner, np.arange(len(ids) + 1))
-        root = np.arange(len(ids))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        for i in range(len(ids)):
+        label = np.arange(len(ids))
+        for i in np.flatnonzero(table.column("open").to_numpy()):
             own = token[mine[i] : mine[i + 1]]
             lengths = begin[own + 1] - begin[own]
             ends = np.cumsum(lengths)
             if not len(ends):
                 continue
             at = np.arange(ends[-1]) + np.repeat(begin[own] - ends + lengths, lengths)
-            both = np.bincount(posting[at], minlength=len(ids))[:i]
-            for j in np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[:i] - both)):
-                a, b = top(i), top(int(j))
-                root[max(a, b)] = min(a, b)
-        tops = np.array([top(i) for i in range(len(ids))])
-        linked = np.bincount(tops, minlength=len(ids))[tops] > 1
-        team = mixed(ids[tops].astype(np.uint64)).view(np.int64)
+            both = np.bincount(posting[at], minlength=len(ids))
+            near = label[100 * both >= percent * (sizes[i] + sizes - both)]
+            if (near != label[i]).any():
+                near = np.append(near, label[i])
+                label[np.isin(label, near)] = near.min()
+        linked = np.bincount(label, minlength=len(ids))[label] > 1
+        team = mixed(ids[label].astype(np.uint64)).view(np.int64)
         return pa.table({"node": ids[linked], "team": team[linked]})
 
     return run
@@ -196,13 +201,29 @@ def near_duplicate_groups(
     grouped = written(grouped.join(size, "team"), "candidates")
     fits = (F.col("n") <= team_docs) & (F.col("all_shingles") <= team_shingles)
     teams = grouped.where(fits).select("doc_id", "team")
-    crowded = grouped.where(~fits).select("doc_id", "signature", "team")
-    if not crowded.isEmpty():
-        teams = teams.unionByName(_crowded(crowded, orders, length, team_docs))
-    links = (
-        docs.select("doc_id", "text").join(teams, "doc_id").groupBy("team").applyInArrow(_confirmed(shingle_words, percent), "node long, team long")
-    )
-    groups = components(written(links, "links"))
+    crowded = grouped.where(~fits).select("doc_id", "n_shingles", "signature")
+    divided = not crowded.isEmpty()
+    if divided:
+        regions = _regions(crowded, orders, 2 * depth, length).drop("signature")
+        size = regions.groupBy("team").agg(
+            F.count("*").alias("n"),
+            F.min("doc_id").alias("pivot"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+            F.when(F.count("*") > 2, _blocks(F.count("*"), F.sum("n_shingles"), team_docs, team_shingles)).otherwise(1).alias("parts"),
+        )
+        regions = written(regions.join(size.where("n > 1"), "team"), "regions")
+        teams = teams.unionByName(_first_teams(regions))
+
+    def confirmed(teams: DataFrame) -> DataFrame:
+        texts = docs.select("doc_id", "text").join(teams, "doc_id")
+        return written(texts.groupBy("team").applyInArrow(_confirmed(shingle_words, percent), "node long, team long"), "links")
+
+    links = confirmed(teams.withColumn("open", F.lit(True)))
+    groups = components(links)
+    if divided:
+        more = written(_open_teams(regions.where("parts > 1"), groups, team_docs, team_shingles), "open")
+        if not more.isEmpty():
+            groups = components(links.unionByName(confirmed(more)))
     found = sets.join(groups, sets.doc_id == groups.node).select("set_a", "set_b", "label")
     low = sets.select("set_a", "set_b", F.col("doc_id").alias("low")).join(found, ["set_a", "set_b"], "left")
     low = low.select("set_a", "set_b", F.coalesce("label", "low").alias("low"))

@@ -81,6 +81,17 @@ def test_near_duplicates_match_all_pairs(spark, team_docs):
     assert all(got[i].kept for i, _ in ODD)
 
 
+def test_many_variants_of_one_text_are_one_group(spark):
+    rng = random.Random(10)
+    text = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(1500):
+        at = rng.randrange(300)
+        rows.append((i, " ".join([*text[:at], f"new{i}", *text[at + 1 :]])))
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), team_docs=100)
+    assert {r.component_id for r in got.collect()} == {0}
+
+
 @pytest.mark.parametrize("most", [4096, 2])
 def test_shared_passages_match_all_windows(spark, monkeypatch, most):
     monkeypatch.setattr(shared_passages, "ANCHOR_PASSAGES", most)
