@@ -204,7 +204,7 @@ def near_duplicate_groups(
     crowded = grouped.where(~fits).select("doc_id", "n_shingles", "signature")
     divided = not crowded.isEmpty()
     if divided:
-        regions = _regions(crowded, orders, 2 * depth, length).drop("signature")
+        regions = _regions(crowded, orders, depth, length).drop("signature")
         size = regions.groupBy("team").agg(
             F.count("*").alias("n"),
             F.min("doc_id").alias("pivot"),

@@ -92,6 +92,15 @@ def test_many_variants_of_one_text_are_one_group(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_pairs_at_the_threshold_in_texts_with_common_parts(spark):
+    rows = []
+    for i in range(0, 800, 2):
+        text = [f"w{j}" for j in range(100)] + [f"body{i}-{j}" for j in range(200)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:-32] + [f"end{i}-{j}" for j in range(32)]))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), team_docs=100)
+    assert [r.doc_id for r in got.collect() if r.component_id != r.doc_id // 2 * 2] == []
+
+
 @pytest.mark.parametrize("most", [4096, 2])
 def test_shared_passages_match_all_windows(spark, monkeypatch, most):
     monkeypatch.setattr(shared_passages, "ANCHOR_PASSAGES", most)
