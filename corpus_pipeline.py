@@ -23,10 +23,16 @@ MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones teach."""
+    """Drop documents without letters or in no language that the labelled ones teach.
+
+    If none teaches a language, all documents with letters stay.
+    """
     labelled = docs.where(~held_out()).select("text", "lang")
     found = identify_languages(docs, labelled)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    # A text with letters scores 0 only where no language was learned.
+    untaught = (F.col("score") == 0) & F.col("text").rlike(r"\p{L}")
+    return found.where(known | untaught).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from abode.llm import jobs, shared_passages
 from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
@@ -170,6 +171,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_without_labelled_languages_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(i, t, None) for i, t in ODD], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["903", "904", "904", "None"]
+
+
 def test_text_statistics_match_plain_counts(spark):
     rows = corpus(6) + ODD + [(907, "a b c\na b c\n\n \n a b c\na b c d # <é>"), (908, "\n\nx\nx")]
     labels = spark.createDataFrame([(i, i % 2) for i, _ in rows if i], "doc_id long, quality int")
