@@ -153,8 +153,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     STATISTICS, ``base_failed`` (fewer than 50 words, or more than half of them in
     repeated three-word windows), ``anomaly`` (0 to 1) and ``kept``, which replace
     columns of those names. The forest is grown on about ``sample_rows`` labelled
-    documents at most that pass the fixed rules, and a share ``keep_good`` of the
-    good ones among them stays. Without any, the fixed rules decide alone. A null
+    documents at most that pass the fixed rules. Of all labelled good documents
+    that pass them, a share ``keep_good`` stays. Without any, the fixed rules decide alone. A null
     text has no words and fails.
     """
     names = [*STATISTICS, "base_failed", "anomaly", "kept"]
@@ -163,14 +163,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     share = min(1.0, sample_rows / max(labels.count(), 1))
-    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    picked = docs.select("doc_id", "text").join(labels, "doc_id").select("_quality", "text")
-    shape = picked.withColumns(longs).withColumn("features", F.array(F.lit(0.0))).drop("text")
-    sample = picked.mapInArrow(_measure(shape.columns, None), shape.schema).where(~failed).select("_quality", "features").collect()
-    measured = np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES))
-    good = measured[[r["_quality"] == 1 for r in sample]]
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = docs.select("doc_id", "text")
+    shape = texts.select(*[c.alias(n) for n, c in longs.items()], F.array(F.lit(0.0)).alias("features"))
+    sample = texts.join(picked, "doc_id").select("text").mapInArrow(_measure(shape.columns, None), shape.schema).where(~failed)
+    measured = np.array([r["features"] for r in sample.select("features").collect()]).reshape(-1, len(FEATURES))
     forest = grow_forest(measured if len(measured) else np.zeros((2, len(FEATURES))))
-    most = float(np.quantile(forest.score(good), keep_good)) if len(good) else 1.0
+    shape = shape.drop("features").withColumn("anomaly", F.lit(0.0))
+    good = texts.join(labels.where("_quality = 1"), "doc_id").select("text").mapInArrow(_measure(shape.columns, forest), shape.schema)
+    most = good.where(~failed).agg(F.percentile_approx("anomaly", keep_good, 100_000)).first()[0]
+    most = 1.0 if most is None else most
     scored = docs.withColumns(longs).withColumn("anomaly", F.lit(0.0))
     return (
         docs.mapInArrow(_measure(scored.columns, forest), scored.schema)

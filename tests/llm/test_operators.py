@@ -203,6 +203,15 @@ def test_odd_characters_give_away_bad_documents(spark):
     assert not any(kept[i] for i in kept if i % 10 == 0)
 
 
+def test_all_good_documents_set_the_limit(spark):
+    rng = random.Random(11)
+    rows = [(i, " ".join(str(rng.random())[: rng.randint(3, 3 + i % 14)] for _ in range(60))) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    judged = judge_quality(docs, docs.select("doc_id", F.lit(1).alias("quality")), sample_rows=100).where("not base_failed")
+    limit = np.quantile([r.anomaly for r in judged.collect()], 0.995, method="inverted_cdf")
+    assert judged.where(F.col("kept") != (F.col("anomaly") <= float(limit))).isEmpty()
+
+
 def test_shards_are_nearly_equal_and_gapless(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice(("hot", f"k{i}", None)), rng.randint(1, 900)) for i in range(3000)] + [(None, None, 5)] * 3
