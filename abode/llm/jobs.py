@@ -1,7 +1,7 @@
 """One function for each operator that applies it to a folder of tables and returns a report.
 
-The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and
-``conversations`` as Parquet. Texts are reported by counts and checksums.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages``,
+``embeddings`` and ``conversations`` as Parquet. Texts are reported by counts and checksums.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abode.functions.numbering import number_rows
+from abode.llm.divergence import source_divergences
+from abode.llm.importance import draw_like_target
 from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
 from abode.llm.near_duplicates import near_duplicate_groups
 from abode.llm.packing import pack_documents
+from abode.llm.personal_data import BASE, described, find_personal_data
 from abode.llm.quality import STATISTICS, judge_quality
 from abode.llm.reply_trees import format_best_branches, formatted, loss_text, read_turns
 from abode.llm.sharding import shard_by_size
@@ -120,3 +123,26 @@ def conversation_report(turns: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, each the likelier the more its words are those of the benchmark texts."""
+    docs, target = (_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return draw_like_target(docs, target, percent=10, longest=1)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and place the personal data in every document."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "personal_data")
+    base = found.withColumn("base", F.filter("personal_data", lambda s: s["kind_order"] < len(BASE)))
+    return base.select(
+        "doc_id",
+        *(F.size(F.filter("base", lambda s, k=kind.name: s["kind"] == k)).cast("long").alias(f"n_{kind.name}") for kind in BASE),
+        F.sha2(described(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        described(F.col("personal_data")).alias("spans"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words each stands out."""
+    return source_divergences(_table(spark, folder, "documents"))

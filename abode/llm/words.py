@@ -91,24 +91,51 @@ def byte_runs(data: np.ndarray, begin: np.ndarray, end: np.ndarray, lower: bool
     return mixed((running[end] - running[begin]) * powers(_INVERSE, len(data) + 1)[begin])
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text (none for a null); ``lower`` takes A-Z as a-z in the hashes."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts (none for a null), and where each text's begin."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_WHITE[data]
-    cut = np.zeros(len(data) + 1, bool)
+    return data, offsets - offsets[0]
+
+
+def _runs_of(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the runs of bytes marked in ``part``; no run crosses from one text into the next."""
+    inside = np.zeros(len(part) + 2, bool)
+    inside[1:-1] = part
+    cut = np.zeros(len(part) + 1, bool)
     cut[offsets] = True
-    start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    return np.flatnonzero(inside[1:] & (~inside[:-1] | cut)), np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+
+
+def words_of(texts: pa.Array, lower: bool = False) -> Words:
+    """Words of each text (none for a null); ``lower`` takes A-Z as a-z in the hashes."""
+    data, offsets = _bytes_of(texts)
+    start, end = _runs_of(~_WHITE[data], offsets)
     return Words(data, offsets, np.searchsorted(start, offsets), start, end, byte_runs(data, start, end, lower))
 
 
+def word_class(also: str = "") -> np.ndarray:
+    """Which bytes make up words of ASCII letters, all characters beyond ASCII and those in ``also``."""
+    part = np.zeros(256, bool)
+    part[[*range(65, 91), *range(97, 123), *range(128, 256), *also.encode()]] = True
+    return part
+
+
+def lower_words(texts: pa.Array, part: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts as one array of strings, A-Z in lower case, and the text that each is from."""
+    data, offsets = _bytes_of(texts)
+    start, end = _runs_of(part[data], offsets)
+    letters = data[part[data]]
+    letters = np.where((letters >= 65) & (letters <= 90), letters + np.uint8(32), letters)
+    ends = np.append(0, np.cumsum(end - start))
+    words = pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends), pa.py_buffer(letters))
+    return words, np.searchsorted(offsets, start, "right") - 1
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts add up to about ``size`` bytes; a longer text stands alone."""
     lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
