@@ -135,9 +135,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Count and place the personal data in every document."""
     found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "personal_data")
     base = found.withColumn("base", F.filter("personal_data", lambda s: s["kind_order"] < len(BASE)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return base.select(
         "doc_id",
-        *(F.size(F.filter("base", lambda s, k=kind.name: s["kind"] == k)).cast("long").alias(f"n_{kind.name}") for kind in BASE),
+        *(count(kind.name) for kind in BASE),
         F.sha2(described(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         described(F.col("personal_data")).alias("spans"),
     )

@@ -1,10 +1,13 @@
 """Spans of personal data against plain patterns. All personal data here is made up for the tests."""
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from abode.llm import jobs
 from abode.llm.personal_data import BASE, described, find_personal_data
 
 
@@ -71,3 +74,14 @@ def test_checksums_and_context_decide_on_other_kinds(spark):
 
 def test_no_documents(spark):
     assert spans_of(spark, [(0, "a@b.com")]).limit(0).count() == 0
+
+
+def test_report_counts_base_spans(spark, folder):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
+    for r in jobs.document_personal_data(spark, folder).collect():
+        spans = plain(texts.pop(r.doc_id))
+        counts = Counter(s.split(":")[0] for s in spans.split(","))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [counts[k] for k in ("email", "ip", "card", "phone")]
+        assert r.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert set(spans.split(",")) <= {*r.spans.split(","), ""}
+    assert not texts
