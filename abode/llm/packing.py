@@ -46,7 +46,8 @@ class WordIds(dict):
 
     For tokenizers that drop white space, ignore case and part letters from marks:
     ``The`` and ``the,`` take their ids from ``the``, and a word of small letters
-    goes straight to the byte-level model.
+    goes straight to the byte-level model. Words with other characters go to the
+    tokenizer unchanged, as it knows control strings by their exact case.
     """
 
     def __init__(self, model: str):
@@ -57,7 +58,7 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1] in _MARKS and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isascii() and word != word.lower():
+        elif word.isalpha() and word != word.lower():
             ids = self[word.lower()]
         else:
             text = word.decode()

@@ -146,6 +146,17 @@ def test_packing_keeps_every_token_once(spark):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_control_strings_keep_the_tokenizer_s_ids(spark):
+    # Made-up texts around the tokenizer's own control strings.
+    path = jobs.tokenizer_file()
+    marks = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "<|STARTOFTEXT|>", "<|endoftext|", "</W>", "[INST]"]
+    texts = [f"{a}{mark}{b}" for mark in marks for a in ("", "The ", "A", "é", "it's") for b in ("", " End.", "Z,", ".", "!!", mark)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    plain = Tokenizer.from_file(path)
+    for r in token_pieces(docs, path).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*plain.encode(texts[r.doc_id], add_special_tokens=False).ids, 0], texts[r.doc_id]
+
+
 def test_packing_plan_uses_few_sequences():
     rng = random.Random(4)
     for sizes in ([rng.randint(1, 2048) for _ in range(3000)], [700] * 500 + [1300] * 500 + [48] * 900, [2048] * 3, []):
