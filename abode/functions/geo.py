@@ -14,10 +14,14 @@ becomes a zero-length edge, so points and one-vertex lists need no special case.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An edge as a struct column, or as its fields by name.
+Edge = Column | Mapping[str, Column]
+
 # EPSG:3035, Lambert azimuthal equal-area on the GRS80 ellipsoid, centred on
 # 52°N 10°E with false easting 4321000 m and false northing 3210000 m.
 # Constants follow Snyder, Map Projections: A Working Manual (1987), eqs. 3-12, 24-13.
@@ -125,7 +129,7 @@ def with_edge_vectors(edge_array: Column) -> Column:
     return F.transform(edge_array, extend)
 
 
-def segment_distance(px: Column, py: Column, e: Column) -> Column:
+def segment_distance(px: Column, py: Column, e: Edge) -> Column:
     """Euclidean distance from point (px, py) to the segment of edge ``e`` (with vectors)."""
     t = F.greatest(
         F.lit(0.0), F.least(F.lit(1.0), ((px - e["ax"]) * e["dx"] + (py - e["ay"]) * e["dy"]) * e["inv"])
@@ -133,13 +137,6 @@ def segment_distance(px: Column, py: Column, e: Column) -> Column:
     return F.hypot(e["ax"] + t * e["dx"] - px, e["ay"] + t * e["dy"] - py)
 
 
-def envelope_distance(px: Column, py: Column, minx: Column, maxx: Column, miny: Column, maxy: Column) -> Column:
-    """Distance from a point to a rectangle: a lower bound of its distance to anything inside."""
-    dx = F.greatest(minx - px, F.lit(0.0), px - maxx)
-    dy = F.greatest(miny - py, F.lit(0.0), py - maxy)
-    return F.hypot(dx, dy)
-
-
 def min_edge_distance(px: Column, py: Column, edge_array: Column) -> Column:
     """Least distance from (px, py) to any edge; null for an empty edge array."""
     return F.array_min(F.transform(edge_array, lambda e: segment_distance(px, py, e)))
@@ -157,6 +154,18 @@ def inside_even_odd(px: Column, py: Column, edge_array: Column) -> Column:
     return F.aggregate(edge_array, F.lit(False), lambda acc, e: acc != crosses(e))
 
 
+def crosses_rightward(e: Edge, y: Column, x_from: Column, x_to: Column) -> Column:
+    """True when edge ``e`` cuts the way at height ``y`` from ``x_from`` right to ``x_to``."""
+    x_at = e["ax"] + (y - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"])
+    return F.when((e["ay"] > y) != (e["by"] > y), (x_at > x_from) & (x_at <= x_to)).otherwise(F.lit(False))
+
+
+def crosses_upward(e: Edge, x: Column, y_from: Column, y_to: Column) -> Column:
+    """True when edge ``e`` cuts the way at ``x`` from ``y_from`` up to ``y_to``."""
+    y_at = e["ay"] + (x - e["ax"]) * (e["by"] - e["ay"]) / (e["bx"] - e["ax"])
+    return F.when((e["ax"] > x) != (e["bx"] > x), (y_at > y_from) & (y_at <= y_to)).otherwise(F.lit(False))
+
+
 def feature_distance(px: Column, py: Column, edge_array: Column, area: Column) -> Column:
     """Distance from a point to a feature: 0 inside an area, else to its nearest edge."""
     return F.when(area & inside_even_odd(px, py, edge_array), F.lit(0.0)).otherwise(

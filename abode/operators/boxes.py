@@ -8,7 +8,7 @@ exactly 0.0 is an ordinary value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, KM_PER_DEG, POI_RADIUS_KM
@@ -20,6 +20,11 @@ def box_pad_deg(radius_km: float = POI_RADIUS_KM, km_per_deg: float = KM_PER_DEG
     return radius_km / km_per_deg
 
 
+def box_edges(lat: Column, lon: Column, half: float) -> tuple[Column, Column, Column, Column]:
+    """South, north, west and east edge of the box that reaches ``half`` degrees from a point."""
+    return lat - F.lit(half), lat + F.lit(half), lon - F.lit(half), lon + F.lit(half)
+
+
 def with_boxes(
     requests: DataFrame,
     box_deg: float = BOX_DEG,
@@ -27,17 +32,9 @@ def with_boxes(
     km_per_deg: float = KM_PER_DEG,
 ) -> DataFrame:
     """Add the unpadded box (south, north, west, east) and the padded sales box."""
-    half = box_deg / 2
     pad = box_pad_deg(radius_km, km_per_deg)
-    lat, lon = F.col("latitude"), F.col("longitude")
-    return requests.withColumns(
-        {
-            "south": lat - F.lit(half),
-            "north": lat + F.lit(half),
-            "west": lon - F.lit(half),
-            "east": lon + F.lit(half),
-        }
-    ).withColumns(
+    edges = box_edges(F.col("latitude"), F.col("longitude"), box_deg / 2)
+    return requests.withColumns(dict(zip(("south", "north", "west", "east"), edges, strict=True))).withColumns(
         {
             "pad_south": F.col("south") - F.lit(pad),
             "pad_north": F.col("north") + F.lit(pad),

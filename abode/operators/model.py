@@ -87,13 +87,14 @@ def sample_sizes(requests: DataFrame, rows: DataFrame, share: str = TRAIN_SHARE)
     return out.select("request_id", n.alias("n"), n_train(n, share).alias("n_train"))
 
 
-def _moments(train: DataFrame) -> DataFrame:
+def moments(rows: DataFrame, *keys: str) -> DataFrame:
+    """Number of rows, sums of all products of features and price, and range of the price for each key."""
     x = [F.col(c).cast("double") for c in FEATURES]
     y = F.col("price").cast("double")
-    aggs = [F.count(F.lit(1)).alias("m")]
+    aggs = [F.count(F.lit(1)).alias("m"), F.sum(y * y).alias("yy"), (F.max("price") - F.min("price")).alias("price_range")]
     aggs += [F.sum(x[i] * x[j]).alias(f"s{i}{j}") for i, j in PAIRS]
     aggs += [F.sum(x[i] * y).alias(f"t{i}") for i in range(5)]
-    return train.groupBy("request_id").agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def _cholesky_solve(alpha: float | Column) -> list[tuple[str, Column]]:
@@ -130,15 +131,14 @@ def ridge_coefficients(rows: DataFrame, alpha: float = RIDGE_ALPHA) -> DataFrame
     The constant is an ordinary, penalised column and nothing is standardised.
     One row per request with at least one training row.
     """
-    return _solved(_moments(rows.where("in_train")), alpha)
+    return solved(moments(rows.where("in_train"), "request_id"), alpha)
 
 
-def _solved(moments: DataFrame, alpha: float | Column, *settings: str) -> DataFrame:
+def solved(sums: DataFrame, alpha: float | Column, *settings: str) -> DataFrame:
     """The ridge coefficients for each row of moments, which may carry ``settings`` columns."""
-    solved = moments
     for name, expr in _cholesky_solve(alpha):
-        solved = solved.withColumn(name, expr)
-    return solved.select(
+        sums = sums.withColumn(name, expr)
+    return sums.select(
         "request_id",
         *settings,
         F.col("m").cast("long").alias("n_train"),
@@ -164,6 +164,21 @@ def fitted_values(rows: DataFrame, coefficients: DataFrame) -> DataFrame:
     return train.select("request_id", "position", "db_id", "price", score().alias("fitted"))
 
 
+def held_out_errors(sums: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """The columns of ``validation_metrics`` from the moments of held-out rows, which need not be read again."""
+    b = [F.col(c) for c in COEFFICIENTS]
+    squares = F.col("yy") - 2 * sum((b[i] * F.col(f"t{i}") for i in range(5)), F.lit(0.0))
+    squares += sum((b[i] * b[j] * F.col(f"s{i}{j}") * (1 if i == j else 2) for i, j in PAIRS), F.lit(0.0))
+    rmse = F.sqrt(F.greatest(squares, F.lit(0.0)) / F.col("m"))
+    return sums.join(coefficients.drop("n_train"), "request_id").select(
+        "request_id",
+        F.col("m").alias("n_test"),
+        rmse.alias("rmse"),
+        "price_range",
+        F.when(F.col("price_range") != 0, rmse / F.col("price_range")).alias("nrmse"),
+    )
+
+
 def validation_metrics(sizes: DataFrame, scores: DataFrame) -> DataFrame:
     """RMSE and range-normalised RMSE on held-out rows, per request with n >= 1."""
     err = F.col("price").cast("double") - F.col("predicted")
@@ -225,11 +240,11 @@ def compare_settings(
         F.struct(F.lit(a).alias("alpha"), F.lit(name).alias("dropped"), F.array(*[F.lit(f in dropped[name]) for f in FEATURES]).alias("_gone"))
         for a, name in pairs
     ]
-    moments = _moments(rows.where("in_train")).select("*", F.inline(F.array(*settings)))
+    sums = moments(rows.where("in_train"), "request_id").select("*", F.inline(F.array(*settings)))
     gone = [F.col("_gone")[i] for i in range(len(FEATURES))]
     kept = {f"s{i}{j}": F.when(gone[i] | gone[j], 0.0).otherwise(F.col(f"s{i}{j}")) for i, j in PAIRS}
     kept |= {f"t{i}": F.when(gone[i], 0.0).otherwise(F.col(f"t{i}")) for i in range(len(FEATURES))}
-    coefficients = _solved(moments.withColumns(kept), F.col("alpha"), *keys)
+    coefficients = solved(sums.withColumns(kept), F.col("alpha"), *keys)
     held = rows.where(~F.col("in_train")).join(coefficients.drop("n_train"), "request_id")
     err = F.col("price").cast("double") - score()
     each = held.groupBy("request_id", *keys).agg(

@@ -1,22 +1,25 @@
 """Points of interest: selection, box clipping and distance joins.
 
 Distance joins run on a grid in the EPSG:3035 plane with cells as wide as the
-radius. A location sits in one cell; a feature is copied to every cell under
-its envelope grown by the radius, so each (location, feature) pair meets in
-exactly one cell and needs no de-duplication. The exact distance (to the
-nearest edge, or 0 inside an area) is then evaluated only for those candidates.
+radius. A location sits in one cell. Each edge of a feature goes, as a row of its
+own, to the cells it comes near, so a large outline is never copied whole. A
+cell inside an area also knows that its lower left corner is inside; whether a
+location is follows from the edges between it and that corner.
+
+Boxes meet features by envelope. Only where an envelope crosses a box's edge is
+the geometry looked up and tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, MIN_POI_COUNT, NO_GRID_LATITUDE, POI_KEYS, POI_RADIUS_KM
 from ..functions import geo
-from .boxes import with_boxes
+from .boxes import box_edges, with_boxes
 
 
 def relevant_features(features: DataFrame, keys: Sequence[str] = POI_KEYS) -> DataFrame:
@@ -61,6 +64,25 @@ def feature_geometry(features: DataFrame) -> DataFrame:
     )
 
 
+DEG_ENVELOPE = ("deg_minx", "deg_maxx", "deg_miny", "deg_maxy")
+
+
+def _envelope_tests(edges: Sequence[Column]) -> tuple[Column, Column]:
+    """Whether a feature's envelope lies inside the closed box with these edges, and whether it meets it."""
+    south, north, west, east = edges
+    inside = (F.col("deg_minx") >= west) & (F.col("deg_maxx") <= east) & (F.col("deg_miny") >= south) & (F.col("deg_maxy") <= north)
+    meets = (F.col("deg_minx") <= east) & (F.col("deg_maxx") >= west) & (F.col("deg_miny") <= north) & (F.col("deg_maxy") >= south)
+    return inside, meets
+
+
+def _touching(pairs: DataFrame, poi_geometry: DataFrame, edges: Sequence[Column]) -> DataFrame:
+    """The rows of ``pairs`` (a box and a feature each) whose geometry touches the box."""
+    south, north, west, east = edges
+    geometry = poi_geometry.select("osm_type", "feature_id", "area", "edges_deg")
+    touches = geo.feature_touches_box(F.col("edges_deg"), F.col("area"), west, east, south, north)
+    return pairs.join(geometry, ["osm_type", "feature_id"]).where(touches).select(*pairs.columns)
+
+
 def box_pois_at(centres: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
     """Every (box centre, point of interest) whose geometry touches the closed box.
 
@@ -74,25 +96,20 @@ def box_pois_at(centres: DataFrame, poi_geometry: DataFrame, box_deg: float = BO
     b = boxes.withColumn("cy", F.explode(geo.cell_range(F.col("south"), F.col("north"), size))).withColumn(
         "cx", F.explode(geo.cell_range(F.col("west"), F.col("east"), size))
     )
-    f = poi_geometry.select(
-        "osm_type", "feature_id", "geom_type", "area", "edges_deg", "deg_minx", "deg_maxx", "deg_miny", "deg_maxy"
-    ).withColumn(
-        "cy", F.explode(geo.cell_range(F.col("deg_miny"), F.col("deg_maxy"), size))
-    ).withColumn("cx", F.explode(geo.cell_range(F.col("deg_minx"), F.col("deg_maxx"), size)))
-    overlap = (
-        (F.col("deg_minx") <= F.col("east"))
-        & (F.col("deg_maxx") >= F.col("west"))
-        & (F.col("deg_miny") <= F.col("north"))
-        & (F.col("deg_maxy") >= F.col("south"))
+    f = (
+        poi_geometry.select("osm_type", "feature_id", "geom_type", *DEG_ENVELOPE)
+        .withColumn("cy", F.explode(geo.cell_range(F.col("deg_miny"), F.col("deg_maxy"), size)))
+        .withColumn("cx", F.explode(geo.cell_range(F.col("deg_minx"), F.col("deg_maxx"), size)))
     )
+    inside, meets = _envelope_tests([F.col(c) for c in ("south", "north", "west", "east")])
     home = (F.floor(F.greatest("west", "deg_minx") / size) == F.col("cx")) & (
         F.floor(F.greatest("south", "deg_miny") / size) == F.col("cy")
     )
-    joined = b.join(f, ["cy", "cx"]).where(overlap & home)
-    touches = geo.feature_touches_box(
-        F.col("edges_deg"), F.col("area"), F.col("west"), F.col("east"), F.col("south"), F.col("north")
-    )
-    return joined.where(touches).select("latitude", "longitude", "osm_type", "feature_id", "geom_type")
+    joined = b.join(f, ["cy", "cx"]).where(meets & home)
+    found = ["latitude", "longitude", "osm_type", "feature_id", "geom_type"]
+    crossing = joined.where(~inside).select(*found)
+    edges = box_edges(F.col("latitude"), F.col("longitude"), box_deg / 2)
+    return joined.where(inside).select(*found).unionByName(_touching(crossing, poi_geometry, edges))
 
 
 def box_pois(requests: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
@@ -108,6 +125,36 @@ def box_pois(requests: DataFrame, poi_geometry: DataFrame, box_deg: float = BOX_
     )
 
 
+_EDGE = ("ax", "ay", "bx", "by", "dx", "dy", "inv")
+_FEATURE = ("osm_type", "feature_id", "geom_type")
+
+
+def edge_grid(poi_geometry: DataFrame, size: float, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per feature edge and grid cell (cx, cy) of side ``size`` that it comes within ``size`` of.
+
+    An area adds one row without an edge for each cell whose lower left corner
+    it contains (``corner`` is 1). ``carry`` names columns to take along.
+    """
+    features = poi_geometry.select(*_FEATURE, "area", *carry, "m_minx", F.inline("edges_m"))
+    low_y, high_y = F.least("ay", "by"), F.greatest("ay", "by")
+    near_rows = F.explode(geo.cell_range(low_y - size, high_y + size, size))
+    near_columns = F.explode(geo.cell_range(F.least("ax", "bx") - size, F.greatest("ax", "bx") + size, size))
+    to_centre = geo.segment_distance((F.col("cx") + 0.5) * size, (F.col("cy") + 0.5) * size, {c: F.col(c) for c in _EDGE})
+    # A cell reaches half its diagonal from its centre; 0.71 leaves room for rounding.
+    edges = features.withColumn("cy", near_rows).withColumn("cx", near_columns).where(to_centre <= 1.71 * size)
+
+    base = F.col("cy") * F.lit(size)
+    crossed = features.where("area").withColumn("cy", F.explode(geo.cell_range(low_y, high_y, size)))
+    crossed = crossed.where((F.col("ay") > base) != (F.col("by") > base))
+    x_at = F.col("ax") + (base - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay"))
+    # A ray to the right from each corner of the row left of the crossing meets this edge.
+    crossed = crossed.withColumn("x_at", x_at).withColumn("cx", F.explode(geo.cell_range(F.least("m_minx", "x_at"), F.col("x_at"), size)))
+    keys = [*_FEATURE, "area", *carry, "cx", "cy"]
+    corners = crossed.where(F.col("cx") * F.lit(size) < F.col("x_at")).groupBy(*keys).agg((F.count(F.lit(1)) % 2).alias("corner"))
+    none = {c: F.lit(None).cast("double") for c in _EDGE}
+    return edges.select(*keys, *_EDGE, F.lit(0).cast("long").alias("corner")).unionByName(corners.where("corner = 1").withColumns(none))
+
+
 def pois_within(
     points: DataFrame,
     key_cols: Sequence[str],
@@ -115,38 +162,35 @@ def pois_within(
     radius_km: float = POI_RADIUS_KM,
     lat_col: str = "latitude",
     lon_col: str = "longitude",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every (point, feature) pair at most ``radius_km`` apart in the EPSG:3035 plane.
 
     ``points`` should hold each location once (``key_cols`` unique). Returns the
-    key columns, osm_type, feature_id, geom_type and distance_m.
+    key columns, osm_type, feature_id, geom_type, distance_m and the numeric
+    columns of ``poi_geometry`` named in ``carry``.
     """
     r = radius_km * 1000.0
     x, y = geo.project_xy(F.col(lon_col), F.col(lat_col))
     p = points.select(*key_cols, x.alias("_px"), y.alias("_py")).withColumns(
         {"cx": F.floor(F.col("_px") / r), "cy": F.floor(F.col("_py") / r)}
     )
-    f = poi_geometry.select(
-        "osm_type",
-        "feature_id",
-        "geom_type",
-        "area",
-        "edges_m",
-        F.explode(geo.cell_range(F.col("m_minx") - r, F.col("m_maxx") + r, r)).alias("cx"),
-        "m_minx",
-        "m_maxx",
-        "m_miny",
-        "m_maxy",
-    ).withColumn("cy", F.explode(geo.cell_range(F.col("m_miny") - r, F.col("m_maxy") + r, r)))
-    near_envelope = geo.envelope_distance(
-        F.col("_px"), F.col("_py"), F.col("m_minx"), F.col("m_maxx"), F.col("m_miny"), F.col("m_maxy")
-    ) <= F.lit(r)
-    joined = p.join(f, ["cx", "cy"]).where(near_envelope)
-    dist = geo.feature_distance(F.col("_px"), F.col("_py"), F.col("edges_m"), F.col("area"))
-    return (
-        joined.select(*key_cols, "osm_type", "feature_id", "geom_type", dist.alias("distance_m"))
-        .where(F.col("distance_m") <= F.lit(r))
+    # The edges are few but meet many points, so they are spread over the tasks by cell first.
+    joined = p.join(edge_grid(poi_geometry, r, carry).repartition("cx", "cy"), ["cx", "cy"])
+    px, py, x0, y0 = F.col("_px"), F.col("_py"), F.col("cx") * F.lit(r), F.col("cy") * F.lit(r)
+    edge = {c: F.col(c) for c in _EDGE}
+    # From the cell's corner up to the point's height, then across to the point.
+    up = geo.crosses_upward(edge, x0, y0, py)
+    across = geo.crosses_rightward(edge, py, x0, px)
+    between = F.when(F.col("area") & F.col("ax").isNotNull(), up.cast("int") + across.cast("int")).otherwise(0)
+    # All edges of a pair meet the point in its one cell, so this needs no further exchange.
+    pairs = joined.groupBy("cx", "cy", *key_cols, *_FEATURE).agg(
+        F.min(geo.segment_distance(px, py, edge)).alias("_edge_m"),
+        (F.sum(F.col("corner") + between) % 2 == 1).alias("_inside"),
+        *(F.max(c).alias(c) for c in carry),
     )
+    distance = F.when(F.col("_inside"), F.lit(0.0)).otherwise(F.col("_edge_m"))
+    return pairs.select(*key_cols, *_FEATURE, distance.alias("distance_m"), *carry).where(F.col("distance_m") <= F.lit(r))
 
 
 def postcode_locations(postcodes: DataFrame) -> DataFrame:
@@ -186,6 +230,33 @@ def postcode_poi_counts(
     )
 
 
+_PAIR = ("_rlat", "_rlon", "latitude", "longitude")
+
+
+def counts_in_box(
+    combos: DataFrame,
+    pairs: DataFrame,
+    poi_geometry: DataFrame,
+    box_deg: float = BOX_DEG,
+    location: Sequence[str] = ("latitude", "longitude"),
+    keys: Sequence[str] = _PAIR,
+) -> DataFrame:
+    """Count, as ``_k``, the features in range of a location that touch the box around (_rlat, _rlon).
+
+    ``combos`` has one row for each box and location, told apart by ``keys``;
+    ``pairs`` has the features in range of each ``location`` with their DEG_ENVELOPE.
+    """
+    edges = box_edges(F.col("_rlat"), F.col("_rlon"), box_deg / 2)
+    inside, meets = _envelope_tests(edges)
+    hits = combos.join(pairs, list(location)).where(meets)
+    whole = hits.where(inside).groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    crossing = hits.where(~inside).select("_rlat", "_rlon", "osm_type", "feature_id", *[k for k in keys if k not in ("_rlat", "_rlon")])
+    once = ["_rlat", "_rlon", "osm_type", "feature_id"]
+    touching = _touching(crossing.select(*once).distinct(), poi_geometry, edges)
+    partly = crossing.join(touching, once).groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    return whole.unionByName(partly).groupBy(*keys).agg(F.sum("_k").alias("_k"))
+
+
 def sales_poi_counts(
     comparables: DataFrame,
     requests: DataFrame,
@@ -199,26 +270,20 @@ def sales_poi_counts(
 
     The count depends only on the sale's location and, through box clipping,
     on the request's location. So location-feature pairs are found once per
-    distinct sale location, boxes are clipped once per distinct request
-    location, and counts are made once per distinct (request location, sale
-    location) before joining back to the comparables. The count is at least
-    ``min_count``. ``poi_geometry`` is ``poi_geometry(features)``.
+    distinct sale location, and counts are made once per distinct (request
+    location, sale location) before joining back to the comparables. The count is
+    at least ``min_count``. ``poi_geometry`` is ``poi_geometry(features)``.
     """
-    geom = poi_geometry
     req = requests.select("request_id", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
     comps = comparables.join(req, "request_id")
     locs = comps.select("latitude", "longitude").distinct()
-    pairs = pois_within(locs, ["latitude", "longitude"], geom, radius_km)
-    combos = comps.select("_rlat", "_rlon", "latitude", "longitude").distinct()
-    hits = combos.join(pairs, ["latitude", "longitude"])
+    pairs = pois_within(locs, ["latitude", "longitude"], poi_geometry, radius_km, carry=DEG_ENVELOPE)
+    combos = comps.select(*_PAIR).distinct()
     if clip_to_box:
-        centres = comps.select(F.col("_rlat").alias("latitude"), F.col("_rlon").alias("longitude")).distinct()
-        in_box = box_pois_at(centres, geom, box_deg).select(
-            F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"), "osm_type", "feature_id"
-        )
-        hits = hits.join(in_box, ["_rlat", "_rlon", "osm_type", "feature_id"], "left_semi")
-    counts = hits.groupBy("_rlat", "_rlon", "latitude", "longitude").agg(F.count(F.lit(1)).alias("_k"))
-    out = comps.join(counts, ["_rlat", "_rlon", "latitude", "longitude"], "left")
+        counts = counts_in_box(combos, pairs, poi_geometry, box_deg)
+    else:
+        counts = combos.join(pairs, ["latitude", "longitude"]).groupBy(*_PAIR).agg(F.count(F.lit(1)).alias("_k"))
+    out = comps.join(counts, list(_PAIR), "left")
     return out.withColumn(
         "poi_count", F.greatest(F.coalesce(F.col("_k"), F.lit(0)), F.lit(min_count)).cast("long")
     ).drop("_k", "_rlat", "_rlon")
@@ -235,15 +300,10 @@ def request_point_poi_counts(
 
     Computed once per distinct request location and joined back.
     """
-    geom = poi_geometry
     centres = requests.select("latitude", "longitude").distinct()
-    pairs = pois_within(centres, ["latitude", "longitude"], geom, radius_km)
-    in_box = box_pois_at(centres, geom, box_deg).select("latitude", "longitude", "osm_type", "feature_id")
-    counts = (
-        pairs.join(in_box, ["latitude", "longitude", "osm_type", "feature_id"], "left_semi")
-        .groupBy("latitude", "longitude")
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
+    pairs = pois_within(centres, ["latitude", "longitude"], poi_geometry, radius_km, carry=DEG_ENVELOPE)
+    own = centres.select("*", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
+    counts = counts_in_box(own, pairs, poi_geometry, box_deg).select("latitude", "longitude", "_k")
     pts = requests.select("request_id", "latitude", "longitude")
     return pts.join(counts, ["latitude", "longitude"], "left").select(
         "request_id",

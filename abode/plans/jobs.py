@@ -15,7 +15,7 @@ from ..functions import geo
 from ..operators import boxes, comparables, model, pois, streets, updates
 from ..sources import extracts, postcodes, sales
 from ..sources.writes import overwrite, write_once
-from . import audits, maps, valuation
+from . import audits, backtest, maps, valuation
 from .inputs import Inputs
 
 
@@ -238,12 +238,12 @@ def value_requests(spark: SparkSession, folder: str) -> DataFrame:
 def backtest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Error percentiles of the back-test by property type and reliability status."""
     i = Inputs(spark, folder)
-    return valuation.backtest_summary(valuation_backtest(spark, folder), i.sales)
+    return backtest.backtest_summary(valuation_backtest(spark, folder), i.sales)
 
 
 def valuation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return valuation.valuation_backtest(i.sales, i.postcodes, i.poi_geometry)
+    return backtest.valuation_backtest(i.sales, i.postcodes, i.poi_geometry)
 
 
 def value_requests_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +263,7 @@ def street_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_layers(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    return maps.map_layers(i.requests, i.sales, i.postcodes, i.poi_geometry)
+    return maps.map_layers(i.requests, i.sales_by_year, i.postcodes, i.poi_geometry)
 
 
 def project_postcodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from made_up import raw_postcodes, raw_sales
+from pyspark.sql import functions as F
 
 from abode.operators.comparables import comparable_sales
 from abode.operators.pois import poi_geometry
-from abode.plans.valuation import value_requests, valuation_backtest
+from abode.plans.backtest import backtest_requests, backtest_summary, valuation_backtest
+from abode.plans.valuation import value_requests
 from abode.schemas import RAW_FEATURE_SCHEMA, RAW_REQUEST_SCHEMA
 from abode.sources.extracts import valid_requests
 from abode.sources.postcodes import conform_postcodes
 from abode.sources.sales import conform_sales, write_sales
+from abode.sources.writes import materialize
 from abode.streaming.requests import start_request_stream, streamed_predictions
 
 PLACES = [("AB1 2CD", "52.0", "-1.0"), ("AB1 2XX", "52.0", "-1.0"), ("AB1 2XX", "52.001", "-1.0"), ("AB1 2NG", None, None)]
@@ -69,6 +73,29 @@ def test_backtest_of_equal_sales(spark, postcodes, no_pois):
         assert r.abs_error == pytest.approx(1000 - 2 * 1000 / 2.01)
 
 
+def test_backtest_equals_valuing_each_sale(spark, postcodes):
+    rng = random.Random(14)
+    kinds = [dict(key=str(n), price=rng.randint(1, 9) * 10_000, day=f"{rng.randint(2015, 2018)}-0{rng.randint(1, 9)}-11", kind=rng.choice("DF"), house=str(n)) for n in range(300)]
+    sales = conform_sales(raw_sales(spark, kinds)).drop("violations")
+    shops = [(n, "node", {"shop": "yes"}, "Point", [[{"x": -1.0 + n / 1000, "y": 52.0}]]) for n in range(30)]
+    pois = poi_geometry(spark.createDataFrame(shops, RAW_FEATURE_SCHEMA))
+    valued = value_requests(materialize(backtest_requests(sales, postcodes)), sales, postcodes, pois)
+    want = {r.request_id: (pytest.approx(r.predicted_price), r.status) for r in valued.collect()}
+    # Once with all requests small enough for one task, once with only some.
+    for most in (1 << 20, 60):
+        got = valuation_backtest(sales, postcodes, pois, most_in_one_task=most).collect()
+        assert len(got) == 300 and {r.db_id: (r.predicted_price, r.status) for r in got} == want
+
+
+def test_backtest_summary(spark):
+    rows = [(n, 1000, 1000.0 + n, "ok", float(n)) for n in range(1, 41)] + [(41, 1000, None, "no_data", None)]
+    backtest = spark.createDataFrame(rows, "db_id long, price long, predicted_price double, status string, abs_error double")
+    sales = backtest.select("db_id", F.when(F.col("db_id") <= 20, "F").otherwise("f").alias("property_type"))
+    got = {tuple(r) for r in backtest_summary(backtest, sales).collect()}
+    assert got == {("F", "ok", 20, 10.0, 18.0, 19.0), ("f", "ok", 20, 30.0, 38.0, 39.0), ("f", "no_data", 1, None, None, None)}
+    assert backtest_summary(backtest.limit(0), sales).isEmpty()
+
+
 def test_request_stream_goes_on_after_a_stop(spark, postcodes, no_pois, tmp_path):
     sales = conform_sales(raw_sales(spark, [dict(key=str(n), price=1000 + n) for n in range(8)])).drop("violations")
     first = [(1, 52.0, "2019-05-01", "F"), (2, None, "2019-05-01", "F"), (3, 60.0, "2019-05-01", "F")]
