@@ -1,28 +1,39 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-Each document's set of word shingles gets a MinHash signature. The forest holds
-several orders of the signatures: order i starts at the i-th group of values and
-goes on cyclically. Documents that share a prefix in one order are neighbours
-there and form a region. Regions tie documents into candidate groups. Within
-each group every pair that can reach the similarity is confirmed on the full
-sets. A group that is too large for one task is confirmed region by region. In a
-region that is itself too large, parts of it are linked through a document that
-they share; what this leaves unlinked is compared with the whole region.
+Each document's set of word shingles gets a MinHash signature. The forest has
+many trees, each of which reads the signature's values in an order of its own.
+Sorted in a tree's order, documents with a long common prefix are neighbours;
+those that share a prefix of a given depth form a region.
+
+Regions of the least depth tie documents into candidate groups. A group that
+fits a task is confirmed there, on full sets. Larger groups go down the forest:
+a region that fits is confirmed, and only those that do not go deeper, where
+prefixes tell more documents apart. A deeper prefix is shared less often, so more
+trees are grown there. A region of near copies stays large at any depth, but its
+documents are soon linked through one that they share, and then it is left alone.
+Where regions were too large, the rarest shingles lead to any links still missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abode.llm.components import components
 from abode.llm.store import written
 from abode.llm.words import mixed, slices, words_of
 
+# Depths of the forest, and how many trees have regions there. Random pairs of similarity 0.8 share a
+# region of the first level all but once in 100,000, of the second all but once in 10,000.
+LEVELS = ((3, 16), (6, 32), (12, 64))
+# Values of the signatures of documents that go down the forest.
+LONG_SIGNATURE = 256
+# Documents in a region that is confirmed whole, at most.
+LEAF_DOCS = 256
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -76,12 +87,25 @@ def _sketches(k: int, values: int):
     return run
 
 
-def _regions(sets: DataFrame, orders: int, depth: int, length: int) -> DataFrame:
-    """One row per document and order, with a hash of its first ``depth`` values in that order."""
-    step = length // orders
-    rotated = F.concat("signature", "signature")
-    keys = [F.xxhash64(F.lit(i), F.lit(depth), F.slice(rotated, i * step + 1, depth)) for i in range(orders)]
-    return sets.select("*", F.explode(F.array(*keys)).alias("team"))
+def _tree_orders(length: int) -> np.ndarray:
+    """For each tree, the places in a signature of ``length`` values that it reads, in order."""
+    trees, depth = max(n for _, n in LEVELS), max(d for d, _ in LEVELS)
+    every = np.random.default_rng(11).permuted(np.tile(np.arange(length), (trees, 1)), axis=1)
+    return every[:, :depth]
+
+
+def _regions(sets: DataFrame, orders: np.ndarray, depth: int) -> DataFrame:
+    """One row per document and tree, with a hash of the first ``depth`` values in the tree's order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("signature").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.uint64)
+            for tree, order in enumerate(orders):
+                prefix = sum(mixed(values[:, order[j]] + np.uint64(j << 40)) * _FACTORS[j] for j in range(depth))
+                team = mixed(prefix + np.uint64(tree * 64 + depth)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_shingles"), pa.array(team)], ["doc_id", "n_shingles", "team"])
+
+    return sets.select("doc_id", "n_shingles", "signature").mapInArrow(run, "doc_id long, n_shingles long, team long")
 
 
 def _blocks(n: Column, n_shingles: Column, docs: float, shingles: float) -> Column:
@@ -164,12 +188,74 @@ def _confirmed(k: int, percent: int):
     return run
 
 
+def _rare_shingles(texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """One row for each document and each of its rarest shingles, as ``team``.
+
+    Two sets of the given similarity share one of these, if each set gives as many
+    as it may lack of the other and one more, and all sets rank shingles alike.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                hashes, first = shingle_sets(part.column("text"), k)
+                n = np.diff(first)
+                doc = part.column("doc_id").take(pa.array(np.repeat(np.arange(len(n)), n)))
+                yield pa.RecordBatch.from_arrays([doc, pa.array(np.repeat(n, n)), pa.array(hashes.view(np.int64))], ["doc_id", "n_shingles", "team"])
+
+    rows = written(texts.mapInArrow(run, "doc_id long, n_shingles long, team long"), "shingles")
+    often = rows.groupBy("team").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "team"))
+    rarest = rows.join(often, "team").withColumn("place", place)
+    return rarest.where(100 * (F.col("place") - 1) <= (100 - percent) * F.col("n_shingles")).select("doc_id", "n_shingles", "team")
+
+
+def _down_the_forest(
+    texts: DataFrame, links: DataFrame, confirmed: Callable[[DataFrame], DataFrame], k: int, percent: int, team_docs: int, team_shingles: int
+) -> DataFrame:
+    """Link the documents of large candidate groups level by level, and return the components of all links."""
+    orders, groups = _tree_orders(LONG_SIGNATURE), components(links)
+
+    def settled(regions: DataFrame) -> DataFrame:
+        """Confirm all regions that are not linked through yet; return those too large for one task that still are not."""
+        nonlocal links, groups
+        named = regions.join(groups, regions.doc_id == groups.node, "left").withColumn("label", F.coalesce("label", "doc_id"))
+        named = written(named.drop("node"), "named")
+        size = named.groupBy("team").agg(
+            F.count("*").alias("n"),
+            F.min("doc_id").alias("pivot"),
+            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+            (F.min("label") < F.max("label")).alias("is_open"),
+            F.when(F.count("*") > 2, _blocks(F.count("*"), F.sum("n_shingles"), min(team_docs, LEAF_DOCS), team_shingles)).otherwise(1).alias("parts"),
+        )
+        regions = written(named.drop("label").join(size.where("is_open"), "team"), "regions")
+        links = links.unionByName(confirmed(_first_teams(regions).withColumn("open", F.lit(True))))
+        groups = components(links)
+        crowded = regions.where("parts > 1")
+        now = crowded.join(groups, crowded.doc_id == groups.node, "left").withColumn("label", F.coalesce("label", "doc_id"))
+        still = now.groupBy("team").agg((F.min("label") < F.max("label")).alias("is_open")).where("is_open").select("team")
+        return written(crowded.join(still, "team"), "crowded")
+
+    left = written(texts.mapInArrow(_sketches(k, LONG_SIGNATURE), SKETCH), "long_sketches")
+    unsure = None
+    for depth, trees in LEVELS:
+        crowded = settled(_regions(left, orders[:trees], depth))
+        unsure = crowded.select("doc_id").distinct() if unsure is None else unsure
+        if crowded.isEmpty():
+            break
+        left = written(left.join(crowded, "doc_id", "left_semi"), "left")
+    if unsure.isEmpty():
+        return groups
+    # Deeper regions may have parted near copies that have much in common with many others.
+    crowded = settled(_rare_shingles(texts.join(unsure, "doc_id", "left_semi"), k, percent))
+    more = written(_open_teams(crowded, groups, team_docs, team_shingles), "open")
+    return groups if more.isEmpty() else components(links.unionByName(confirmed(more)))
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 80,
-    orders: int = 16,
-    depth: int = 3,
     team_docs: int = 4096,
     team_shingles: int = 8_000_000,
 ) -> DataFrame:
@@ -179,12 +265,13 @@ def near_duplicate_groups(
     every row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id
     reachable over links, its own included) and ``kept`` (it is that document).
 
-    Equal sets count as one document and are never paired. With 16 orders of
-    depth 3 a link at similarity 0.8 is missed by all orders once in 100,000.
-    Texts that are null or without words link with nothing. Rows with the same
-    doc_id are one document. A row without doc_id links with nothing and is kept.
+    Equal sets count as one document and are never paired. A link at similarity
+    0.8 is missed by all trees of the first level about once in 100,000. Texts
+    that are null or without words link with nothing. Rows with the same doc_id
+    are one document, so all of them are kept or none. A row without doc_id links
+    with nothing and is kept.
     """
-    length = orders * depth
+    (depth, trees), length = LEVELS[0], LEVELS[0][0] * LEVELS[0][1]
     sketches = written(docs.select("doc_id", "text").mapInArrow(_sketches(shingle_words, length), SKETCH), "sketches")
     usable = sketches.where("doc_id is not null and n_shingles > 0")
     sets = written(
@@ -193,37 +280,26 @@ def near_duplicate_groups(
         .select("set_a", "set_b", "s.*"),
         "sets",
     )
-    keyed = _regions(sets.select("doc_id", "signature"), orders, depth, length).select(F.col("doc_id").alias("node"), "team")
+    # The first level's trees start at disjoint parts of the signature.
+    keyed = written(_regions(sets, np.arange(length).reshape(trees, depth), depth), "regions").select(F.col("doc_id").alias("node"), "team")
     shared = keyed.groupBy("team").agg(F.count("*").alias("n")).where("n > 1").select("team")
     candidates = components(written(keyed.join(shared, "team"), "neighbours"))
-    grouped = sets.join(candidates, sets.doc_id == candidates.node).select("doc_id", "n_shingles", "signature", F.col("label").alias("team"))
+    grouped = sets.join(candidates, sets.doc_id == candidates.node).select("doc_id", "n_shingles", F.col("label").alias("team"))
     size = grouped.groupBy("team").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("all_shingles"))
     grouped = written(grouped.join(size, "team"), "candidates")
     fits = (F.col("n") <= team_docs) & (F.col("all_shingles") <= team_shingles)
-    teams = grouped.where(fits).select("doc_id", "team")
-    crowded = grouped.where(~fits).select("doc_id", "n_shingles", "signature")
-    divided = not crowded.isEmpty()
-    if divided:
-        regions = _regions(crowded, orders, depth, length).drop("signature")
-        size = regions.groupBy("team").agg(
-            F.count("*").alias("n"),
-            F.min("doc_id").alias("pivot"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-            F.when(F.count("*") > 2, _blocks(F.count("*"), F.sum("n_shingles"), team_docs, team_shingles)).otherwise(1).alias("parts"),
-        )
-        regions = written(regions.join(size.where("n > 1"), "team"), "regions")
-        teams = teams.unionByName(_first_teams(regions))
 
     def confirmed(teams: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", "text").join(teams, "doc_id")
         return written(texts.groupBy("team").applyInArrow(_confirmed(shingle_words, percent), "node long, team long"), "links")
 
-    links = confirmed(teams.withColumn("open", F.lit(True)))
-    groups = components(links)
-    if divided:
-        more = written(_open_teams(regions.where("parts > 1"), groups, team_docs, team_shingles), "open")
-        if not more.isEmpty():
-            groups = components(links.unionByName(confirmed(more)))
+    links = confirmed(grouped.where(fits).select("doc_id", "team", F.lit(True).alias("open")))
+    large = grouped.where(~fits).select("doc_id")
+    if large.isEmpty():
+        groups = components(links)
+    else:
+        texts = docs.select("doc_id", "text").join(large, "doc_id").dropDuplicates(["doc_id"])
+        groups = _down_the_forest(texts, links, confirmed, shingle_words, percent, team_docs, team_shingles)
     found = sets.join(groups, sets.doc_id == groups.node).select("set_a", "set_b", "label")
     low = sets.select("set_a", "set_b", F.col("doc_id").alias("low")).join(found, ["set_a", "set_b"], "left")
     low = low.select("set_a", "set_b", F.coalesce("label", "low").alias("low"))

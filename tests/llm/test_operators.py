@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from abode.llm import jobs, shared_passages
+from abode.llm import jobs, near_duplicates, shared_passages
 from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
 from abode.llm.near_duplicates import near_duplicate_groups
@@ -102,6 +102,23 @@ def test_pairs_at_the_threshold_in_texts_with_common_parts(spark):
     assert [r.doc_id for r in got.collect() if r.component_id != r.doc_id // 2 * 2] == []
 
 
+def test_texts_with_common_boilerplate_cost_in_proportion(spark, monkeypatch):
+    # Three quarters of the words are the same everywhere, which makes no duplicates; each tenth text has a near copy.
+    confirmed = []
+    real = near_duplicates._first_teams
+    monkeypatch.setattr(near_duplicates, "_first_teams", lambda regions: confirmed.append(real(regions)) or confirmed[-1])
+    cost = []
+    for n in (400, 800):
+        confirmed.clear()
+        own = {i: [f"own{i}-{j}" for j in range(75)] for i in range(n)}
+        own |= {n + i: [*own[i][:-30], *(f"new{i}-{j}" for j in range(30))] for i in range(0, n, 10)}
+        rows = [(i, " ".join([f"w{j}" for j in range(225)] + words)) for i, words in own.items()]
+        got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), team_docs=50)
+        assert {r.doc_id: r.component_id for r in got.where("not kept").collect()} == {n + i: i for i in range(0, n, 10)}
+        cost.append(sum(teams.count() for teams in confirmed))
+    assert cost[1] < 2.5 * cost[0]
+
+
 @pytest.mark.parametrize("most", [4096, 2])
 def test_shared_passages_match_all_windows(spark, monkeypatch, most):
     monkeypatch.setattr(shared_passages, "ANCHOR_PASSAGES", most)
