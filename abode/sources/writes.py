@@ -60,27 +60,34 @@ def write_once(
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the committed versions of the table at ``path``, oldest first."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted(n for n in names if n.startswith("version-") and is_committed(spark, f"{path}/{n}"))
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the current table at ``path`` and return it as read back.
 
-    Every run writes a folder of its own below ``path``; the file ``CURRENT``
-    names the latest one that committed. A failed write leaves the table before it
-    in place, and results held from earlier runs stay readable.
+    Every run writes a folder of its own below ``path``, numbered after those
+    there. The marker that Spark writes last makes it the current one, in a single
+    step: a write that fails or stops at any point leaves the table before it in
+    place, and results held from earlier runs stay readable.
     """
     spark = df.sparkSession
-    run = f"run-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(f"{path}/{run}")
-    fs, pointer = _fs_path(spark, f"{path}/CURRENT")
-    out = fs.create(pointer, True)
-    out.writeBytes(run)
-    out.close()
-    return spark.read.parquet(f"{path}/{run}")
+    last = _versions(spark, path)
+    number = int(last[-1].split("-")[1]) + 1 if last else 1
+    version = f"version-{number:09d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
+    return spark.read.parquet(f"{path}/{version}")
 
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``overwrite`` last put at ``path``."""
-    run = spark.read.text(f"{path}/CURRENT").first()[0]
-    return spark.read.parquet(f"{path}/{run}")
+    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1]}")
 
 
 _stages = threading.local()

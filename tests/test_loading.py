@@ -39,7 +39,11 @@ def test_overwrite_keeps_earlier_results_readable(spark, tmp_path):
     assert (old.count(), new.count(), current_table(spark, path).count()) == (3, 5, 5)
     with pytest.raises(Exception, match="made to fail"):
         overwrite(spark.range(1).select(F.raise_error(F.lit("made to fail")).alias("id")), path)
+    # A write that stopped before its end.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/version-000000007-stopped")
     assert current_table(spark, path).count() == 5
+    overwrite(spark.range(6), path)
+    assert current_table(spark, path).count() == 6
 
 
 def test_stage_tables_go_with_their_block(spark):
