@@ -65,6 +65,7 @@ LAYOUT_VERSION = 3
 # Raw tables that each loaded table is made from. Tables not listed are replaced on every run.
 LOADED_FROM = {
     "sales": "price_paid",
+    "sales_current": "price_paid",
     "sales_from_lines": "sales_file_lines",
     "postcodes": "postcode_geo",
     "postcodes_from_lines": "postcode_file_lines",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..config import dataset_folder
 from ..functions import geo
 from ..operators import boxes, comparables, model, pois, streets, updates
-from ..sources import extracts, postcodes, sales
+from ..sources import current_sales, extracts, postcodes, sales
 from ..sources.writes import overwrite, write_once
 from . import audits, backtest, maps, valuation
 from .inputs import Inputs
@@ -293,14 +293,19 @@ def project_feature_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_price_paid_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales after the monthly updates; refused updates go to quarantine."""
+    """Current sales after the monthly updates; those merged by an earlier run are not merged again."""
     i = Inputs(spark, folder)
-    decided = updates.decide_updates(i.sales, updates.conform_updates(i.raw("price_paid_updates")))
-    decided = valuation.materialize(decided)
-    refused = decided.where(F.col("record_status").isin("C", "D") & ~F.col("applied"))
-    overwrite(refused, dataset_folder(spark, folder, "updates_quarantine"))
-    current = updates.current_sales(i.sales, decided)
-    return overwrite(current, dataset_folder(spark, folder, "sales_current"))
+    table = dataset_folder(spark, folder, "sales_current")
+    current_sales.start_current_sales(i.sales, table)
+    current_sales.merge_updates(i.raw("price_paid_updates"), table)
+    return current_sales.current_sales_table(spark, table)
+
+
+def sales_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every sale with the time it held, so that a past valuation can be repeated."""
+    i = Inputs(spark, folder)
+    history = updates.sales_history(i.sales, i.raw("price_paid_updates"))
+    return overwrite(history, dataset_folder(spark, folder, "sales_history"))
 
 
 def unapplied_updates(spark: SparkSession, folder: str) -> DataFrame:

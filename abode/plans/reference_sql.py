@@ -448,6 +448,28 @@ SELECT row_pos, transaction_unique_identifier, record_status, published_at
 FROM decided WHERE record_status IN ('C', 'D') AND NOT present_before
 """
 
+SALES_HISTORY_SQL = _with(SALES_CTE, UPDATES_CTE) + f"""
+, first_loaded AS (
+  SELECT transaction_unique_identifier, {_UPDATE_VALUES} FROM conformed_sales
+  QUALIFY row_number() OVER (PARTITION BY transaction_unique_identifier ORDER BY db_id) = 1
+),
+events AS (
+  SELECT transaction_unique_identifier, {_UPDATE_VALUES}, 'A' AS record_status,
+         CAST(NULL AS TIMESTAMPTZ) AS valid_from, CAST(NULL AS BIGINT) AS row_pos FROM first_loaded
+  UNION ALL
+  SELECT transaction_unique_identifier, {_UPDATE_VALUES}, record_status, published_at, row_pos FROM applied
+)
+SELECT e.transaction_unique_identifier,
+       (SELECT count(*) FROM events b
+        WHERE b.transaction_unique_identifier = e.transaction_unique_identifier AND b.record_status <> 'D'
+          AND (b.row_pos IS NULL OR (e.row_pos IS NOT NULL AND (b.valid_from, b.row_pos) <= (e.valid_from, e.row_pos)))) AS version,
+       {_UPDATE_VALUES}, record_status, valid_from,
+       (SELECT min(n.valid_from) FROM events n
+        WHERE n.transaction_unique_identifier = e.transaction_unique_identifier AND n.row_pos IS NOT NULL
+          AND (e.row_pos IS NULL OR (n.valid_from, n.row_pos) > (e.valid_from, e.row_pos))) AS valid_to
+FROM events e WHERE record_status <> 'D'
+"""
+
 STREAM_LOAD_PRICE_PAID_SQL = _with(SALES_CTE) + (
     "\nSELECT * EXCLUDE (db_id, violations) FROM conformed_sales"
 )
@@ -480,6 +502,7 @@ ORACLES = {
     "postcode_fanout_audit": POSTCODE_FANOUT_AUDIT_SQL,
     "apply_price_paid_updates": APPLY_PRICE_PAID_UPDATES_SQL,
     "unapplied_updates": UNAPPLIED_UPDATES_SQL,
+    "sales_history": SALES_HISTORY_SQL,
     "stream_price_paid_updates": APPLY_PRICE_PAID_UPDATES_SQL,
 }
 

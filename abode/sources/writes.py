@@ -60,13 +60,18 @@ def write_once(
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed versions of the table at ``path``, oldest first."""
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sorted names below ``path`` that begin with ``prefix``."""
     fs, folder = _fs_path(spark, path)
     if not fs.exists(folder):
         return []
     names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return sorted(n for n in names if n.startswith("version-") and is_committed(spark, f"{path}/{n}"))
+    return sorted(n for n in names if n.startswith(prefix))
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the committed versions of the table at ``path``, oldest first."""
+    return [n for n in subfolders(spark, path, "version-") if is_committed(spark, f"{path}/{n}")]
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +83,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     place, and results held from earlier runs stay readable.
     """
     spark = df.sparkSession
-    last = _versions(spark, path)
+    last = committed_versions(spark, path)
     number = int(last[-1].split("-")[1]) + 1 if last else 1
     version = f"version-{number:09d}-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
@@ -87,7 +92,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``overwrite`` last put at ``path``."""
-    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1]}")
+    return spark.read.parquet(f"{path}/{committed_versions(spark, path)[-1]}")
 
 
 _stages = threading.local()

@@ -1,95 +1,32 @@
-"""Continuous application of monthly change records to the sales table.
+"""Continuous application of monthly change records to the current sales table.
 
-Every micro-batch:
-
-1. appends its new update records (by row_pos) to an update log, so replays
-   and repeated rows add nothing;
-2. recomputes, from the loaded sales and the whole log of the keys it touches,
-   the state of exactly those keys, and writes it as this epoch's change set.
-   A record that arrives late but was published earlier is thereby placed
-   before later records of its key;
-3. writes the records of those keys that could not be applied to quarantine.
-
-The current sales table is the loaded table overlaid with the latest change
-set of every key. Work per batch grows with the keys it touches, not with the
-size of the sales table, and an epoch rewritten after a restart replaces its
-own output only.
+Every micro-batch merges its records into the key buckets that they touch, so its
+work grows with those buckets and not with the sales table, and a reader opens one
+folder a bucket however many batches there were. A batch that is repeated after a
+stop finds its records merged, or merges them then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.updates import (
-    CURRENT_COLUMNS,
-    KEY,
-    conform_updates,
-    current_sales,
-    decide_updates,
-    untouched_sales,
-)
 from ..schemas import RAW_UPDATES_SCHEMA
-from ..sources.writes import path_exists
-
-
-def _apply_batch(sales: DataFrame, root: str):
-    log_path, changes_path, quarantine_path = f"{root}/log", f"{root}/changes", f"{root}/quarantine"
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(["row_pos"])
-        if path_exists(spark, log_path):
-            new = new.join(spark.read.schema(batch.schema).parquet(log_path).select("row_pos"), "row_pos", "left_anti")
-        new.write.mode("append").parquet(log_path)
-
-        touched = batch.select(KEY).distinct()
-        log = spark.read.schema(batch.schema).parquet(log_path).join(touched, KEY, "left_semi")
-        base = sales.join(touched, KEY, "left_semi")
-        decided = decide_updates(base, conform_updates(log))
-        state = current_sales(base, decided).withColumn("deleted", F.lit(False))
-        gone = touched.join(state.select(KEY), KEY, "left_anti").select(
-            KEY,
-            *[F.lit(None).cast(dict(state.dtypes)[c]).alias(c) for c in CURRENT_COLUMNS[1:]],
-            F.lit(True).alias("deleted"),
-        )
-        change_set = state.unionByName(gone).withColumn("epoch", F.lit(epoch_id).cast("long"))
-        change_set.write.mode("overwrite").parquet(f"{changes_path}/epoch={epoch_id}")
-        refused = decided.where(F.col("record_status").isin("C", "D") & ~F.col("applied")).select(
-            "row_pos", KEY, "record_status", "published_at"
-        )
-        refused.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-
-    return handle
+from ..sources.current_sales import merge_updates, start_current_sales
 
 
 def start_update_stream(
     spark: SparkSession,
     sales: DataFrame,
     source: str,
-    root: str,
+    table: str,
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start applying update files from ``source``; state lives under ``root``."""
+    """Start applying update files from ``source`` to the current sales at ``table``, begun with ``sales`` if new."""
+    start_current_sales(sales, table)
     stream = spark.readStream.schema(RAW_UPDATES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    writer = stream.writeStream.foreachBatch(_apply_batch(sales, root)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: merge_updates(batch, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def current_sales_table(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
-    """Loaded sales overlaid with the latest change set of every key the stream touched."""
-    changes = spark.read.parquet(f"{root}/changes")
-    latest = changes.groupBy(KEY).agg(F.max_by(F.struct(*CURRENT_COLUMNS[1:], "deleted"), "epoch").alias("_c"))
-    changed = latest.where(~F.col("_c.deleted")).select(KEY, *[F.col(f"_c.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
-    return untouched_sales(sales, latest.select(KEY)).unionByName(changed).select(*CURRENT_COLUMNS)
-
-
-def quarantined_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Refused records, as decided by the latest change set of their key."""
-    q = spark.read.parquet(f"{root}/quarantine")
-    latest = spark.read.parquet(f"{root}/changes").groupBy(KEY).agg(F.max("epoch").alias("epoch"))
-    return q.join(latest, [KEY, "epoch"]).select("row_pos", KEY, "record_status", "published_at")
