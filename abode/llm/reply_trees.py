@@ -71,10 +71,14 @@ def format_best_branches(messages: DataFrame) -> DataFrame:
     longer one, then the one with the smaller last node. Returns ``tree``,
     ``root`` and ``pieces``, an array of (``text``, ``loss``) that joins to the
     formatted conversation; ``loss`` marks the texts of assistants. Null roles and
-    texts are empty, null scores 0. Messages that answer each other in a circle
-    have no root and are left out.
+    texts are empty, null scores 0. Of messages with the same name, the first by
+    parent, role, text and score counts. Left out are messages with a null tree or
+    node, which have no name, and those that answer each other in a circle, which
+    have no root.
     """
-    messages = written(messages, "messages")
+    named = messages.where("tree is not null and node is not null")
+    once = named.groupBy("tree", "node").agg(F.min(F.struct("parent", "role", "text", "score")).alias("m"))
+    messages = written(once.select("tree", "node", "m.*"), "messages")
     known, steps = _ancestors(messages)
     answered = messages.select("tree", F.col("parent").alias("node"))
     last = known.join(answered, ["tree", "node"], "left_anti")
