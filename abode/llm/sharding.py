@@ -2,7 +2,8 @@
 
 Records are ordered by a hash of their key. A sample, in which a record's chance
 grows with its size, gives splitters that cut the order into many ranges of about
-equal bytes. A range that a frequent key fills beyond its share is subdivided.
+equal bytes. In a range that is filled beyond its share, frequent keys are moved
+into parts of their own; all other keys keep their places.
 Exact totals of the ranges then place every record on one line of bytes, which is
 cut into shards. So shards differ by about one record, whatever the sample.
 """
@@ -40,15 +41,15 @@ def shard_by_size(records: DataFrame, size: Column, key: Column, shards: int) ->
     """Deal ``records`` to ``shards`` shards of nearly equal total ``size``.
 
     ``size`` is a positive number of bytes. Records with equal ``key`` lie next to
-    each other, so a border parts only a group that reaches over it, or one that is
-    itself too large for a range. Returns all columns with ``shard`` (int, from 0)
+    each other, so each border between shards parts one group at most, apart from
+    those that are too large for a range. Null sizes count as 0. Returns all columns with ``shard`` (int, from 0)
     and ``slot`` (long, from 0 without gaps in each shard), which replace columns
     of those names. Equal rows get slots of their own. Null keys are equal.
     """
     kept = records.drop("shard", "slot")
     names = kept.columns
     tie = F.xxhash64(*names)
-    keyed = written(kept.withColumns({"_size": size.cast("long"), "_key": F.xxhash64(key), "_tie": tie}), "records")
+    keyed = written(kept.withColumns({"_size": F.coalesce(size.cast("long"), F.lit(0)), "_key": F.xxhash64(key), "_tie": tie}), "records")
     rows, total = keyed.agg(F.count("*"), F.coalesce(F.sum("_size"), F.lit(0))).first()
     ranges = max(RANGES_PER_SHARD * shards, rows // RANGE_ROWS)
     edges = _splitters(keyed, total, ranges)
@@ -58,12 +59,14 @@ def shard_by_size(records: DataFrame, size: Column, key: Column, shards: int) ->
         return pd.Series(np.searchsorted(edges, keys.to_numpy(), "right"))
 
     ranged = keyed.withColumn("_range", range_of("_key"))
-    filled = ranged.groupBy("_range").agg(F.sum("_size").alias("_full"))
-    parts = F.ceil(F.col("_full") * F.lit(ranges / (2 * max(total, 1)))).cast("long")
-    split = filled.where(parts > 1).select("_range", parts.alias("_parts"))
-    part = F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("_tie", F.lit(1)), F.col("_parts")))
-    # Ranges are at most a few for each of the ``ranges`` splitters, whatever the number of records.
-    ranged = ranged.join(F.broadcast(split), "_range", "left").withColumn("_part", part)
+    shares = F.sum("_size") * F.lit(ranges / max(total, 1))
+    overfull = ranged.groupBy("_range").agg(shares.alias("_shares")).where("_shares > 2").select("_range")
+    # Keys with more than a range's share are fewer than ``ranges``, whatever the number of records.
+    large = ranged.join(F.broadcast(overfull), "_range", "left_semi").groupBy("_key").agg(F.ceil(shares).alias("_parts")).where("_parts > 1")
+    earlier_keys = Window.orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    large = large.withColumn("_first_part", F.coalesce(F.sum("_parts").over(earlier_keys), F.lit(0)) + 1)
+    own_part = F.col("_first_part") + F.pmod(F.xxhash64("_tie", F.lit(1)), F.col("_parts"))
+    ranged = ranged.join(F.broadcast(large), "_key", "left").withColumn("_part", F.coalesce(own_part, F.lit(0)))
     sums = ranged.groupBy("_range", "_part").agg(F.sum("_size").alias("_bytes"), F.count("*").alias("_rows"))
     before = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
