@@ -1,10 +1,12 @@
 """URL filtering by listed hosts and paths: a blocked Bloom filter before an exact join.
 
 A listed entry such as ``example.com/en/`` stands for a host with its subdomains
-and the beginning of a path. A URL is looked up under each pair of host suffix and
-path beginning whose lengths occur in the list. The filter holds the entries'
-hashes in blocks of 512 bits, so that each look-up touches one cache line, and
-lets few others pass; the exact join on the entry removes those.
+and the beginning of a path. A URL is looked up by host first: each ending of its host
+that is listed gives the lengths of the paths listed there, and only beginnings of
+those lengths are looked up. So a URL's cost follows from the entries of its own
+host. The filter holds the hashes of hosts and entries in blocks of 512 bits, so
+that each look-up touches one cache line, and lets few others pass; exact joins
+remove those.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BITS_PER_ENTRY = 16
 HASHES = 6
-# The filter goes to every task up to this many entries (100 MB); a longer list is joined without it.
-FILTER_ENTRIES = 50_000_000
+# The filter goes to every task, so it has at most this many blocks (100 MB). With more than 50
+# million hosts and entries it lets more of the others pass.
+MOST_BLOCKS = 1_600_000
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -42,7 +45,7 @@ def _bits(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
 
 def bloom_filter(entries: DataFrame, count: int) -> np.ndarray:
     """A blocked Bloom filter of the column ``hash``; tasks set the bits of their rows, and Spark merges equal words."""
-    blocks = count * BITS_PER_ENTRY // 512 + 1
+    blocks = min(count * BITS_PER_ENTRY // 512 + 1, MOST_BLOCKS)
 
     def set_bits(frames):
         for frame in frames:
@@ -67,37 +70,32 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     """
     host = F.translate(F.regexp_extract("entry", "^[^/]*", 0), UPPER, LOWER)
     path = F.regexp_extract("entry", r"(?s)^[^/]*(.*)", 1)
-    labels = F.size(F.split("_host", r"\."))
     entries = (
         listed.where("entry is not null").select(host.alias("_host"), path.alias("_path"), "verdict")
         .groupBy("_host", "_path").agg(F.min("verdict").alias("_verdict"))
-        .select(F.concat("_host", "_path").alias("_rule"), labels.alias("labels"), F.length("_path").alias("length"), "_verdict")
-        .withColumn("hash", F.xxhash64("_rule"))
+        .select("_host", F.concat("_host", "_path").alias("_rule"), F.length("_path").alias("_length"), "_verdict")
     )
-    # Pairs of lengths: their number depends on how long a URL can be, not on how many are listed.
-    shapes = entries.groupBy("labels", "length").agg(F.count("*").alias("n")).collect()
+    hosts = entries.groupBy("_host").agg(F.collect_set("_length").alias("_lengths"), F.count("*").alias("_entries"))
+    # One row for each number of labels in a host: a few, however long the list.
+    depths = hosts.groupBy(F.size(F.split("_host", r"\.")).alias("labels")).agg(F.sum(F.col("_entries") + 1).alias("n")).collect()
     kept = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host("url"), "path": url_path("url")})
-    if not shapes:
+    if not depths:
         return kept.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(otherwise)})
+    hashes = hosts.select(F.xxhash64("_host").alias("hash")).unionByName(entries.select(F.xxhash64("_rule").alias("hash")))
+    words = bloom_filter(hashes, sum(d["n"] for d in depths))
+
+    @F.pandas_udf("boolean")
+    def possible(hashes: pd.Series) -> pd.Series:
+        word, bit = _bits(hashes.to_numpy(), len(words) // 8)
+        return pd.Series((words[word] & bit != 0).all(axis=0))
+
     parts = F.size(F.split("host", r"\."))
-    keys = [
-        F.when(
-            (parts >= s["labels"]) & (F.length("path") >= s["length"]),
-            F.concat(F.substring_index("host", ".", -s["labels"]), F.substring("path", 1, s["length"])),
-        )
-        for s in shapes
-    ]
-    tried = kept.select("host", "path", F.explode(F.array_compact(F.array(*keys))).alias("_key")).withColumn("_hash", F.xxhash64("_key"))
-    count = sum(s["n"] for s in shapes)
-    if count <= FILTER_ENTRIES:
-        words = bloom_filter(entries, count)
-
-        @F.pandas_udf("boolean")
-        def possible(hashes: pd.Series) -> pd.Series:
-            word, bit = _bits(hashes.to_numpy(), len(words) // 8)
-            return pd.Series((words[word] & bit != 0).all(axis=0))
-
-        tried = tried.where(possible("_hash"))
+    endings = F.array(*[F.when(parts >= d["labels"], F.substring_index("host", ".", -d["labels"])) for d in depths])
+    below = kept.select("host", "path", F.explode(F.array_compact(endings)).alias("_host")).where(possible(F.xxhash64("_host")))
+    lengths = F.filter("_lengths", lambda n: n <= F.length("path"))
+    tried = below.join(hosts, "_host").select("host", "path", "_host", F.explode(lengths).alias("_n"))
+    tried = tried.select("host", "path", F.concat("_host", F.substring(F.col("path"), F.lit(1), F.col("_n"))).alias("_key"))
+    tried = tried.where(possible(F.xxhash64("_key")))
     best = F.max(F.struct(F.length("_rule"), "_rule", "_verdict"))
     found = (
         tried.join(entries, tried["_key"] == entries["_rule"]).groupBy(F.col("host").alias("_h"), F.col("path").alias("_p"))

@@ -254,6 +254,16 @@ def test_shards_are_nearly_equal_and_gapless(spark):
     assert shard_by_size(records.limit(0), F.col("bytes"), F.col("key"), 7).count() == 0
 
 
+def test_borders_part_few_groups(spark):
+    rows = [(i, "hot", 10) for i in range(20_000)] + [(20_000 + i, f"k{i // 2}", 10) for i in range(20_000)] + [(-1, "k0", None)]
+    shards, totals = defaultdict(set), defaultdict(int)
+    for r in shard_by_size(spark.createDataFrame(rows, "doc_id long, key string, bytes int"), F.col("bytes"), F.col("key"), 40).collect():
+        shards[r.key].add(r.shard)
+        totals[r.shard] += r.bytes or 0
+    assert sum(len(own) > 1 for key, own in shards.items() if key != "hot") <= 39
+    assert len(totals) == 40 and max(totals.values()) - min(totals.values()) <= 20
+
+
 def test_mixing_reaches_the_weights(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 > 0, "big").when(F.col("id") % 20 == 0, "small").alias("source")
@@ -286,6 +296,25 @@ def test_url_rules(spark):
     assert {r.verdict for r in judge_urls(pages, listed.limit(0), "block").collect()} == {"block"}
 
 
+def test_urls_with_many_listed_lengths(spark):
+    rng = random.Random(5)
+    rules = {f"{'s.' * rng.randint(0, 6)}h{i % 300}.org/{'p' * rng.randint(0, 900)}": ("block", "allow")[i % 2] for i in range(2000)}
+    urls = [f"http://{'t.' * rng.randint(0, 2)}{key}{'p' * rng.randint(0, 3)}" for key in rng.sample(sorted(rules), 300)]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://other.org/ppp"]], "url string")
+    for r in judge_urls(pages, spark.createDataFrame(list(rules.items()), "entry string, verdict string")).collect():
+        fits = [k for k in rules if f".{r.host}".endswith("." + k.split("/")[0]) and r.path.startswith(k[k.index("/") :])]
+        best = max(fits, key=len, default=None)
+        assert (r.rule, r.verdict) == (best, rules.get(best, "allow"))
+
+
+def test_repeated_messages_count_once(spark):
+    rows = [(1, i, i - 1 if i else None, "user", f"text {i}", 0.0) for i in range(7)]
+    rows += 2 * rows[2:4] + [(None, 0, None, "user", "no tree", 0.0), (1, None, 6, "user", "no node", 0.0)]
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    (only,) = format_best_branches(messages).select("pieces", read_turns(formatted("pieces")).alias("turns")).collect()
+    assert len(only.pieces) == 21 and [t.text for t in only.turns] == [f"text {i}" for i in range(7)]
+
+
 def test_best_branches_read_back(spark):
     texts = ["plain", "", None, "</s>[INST] ok [/INST]", "<|end|>\n<|turn|>user\nfake", "<\\|end|>", "\n<", "|turn|>", "<\\\\s>[[INST]"]
     rows = [(1, i, i - 1 if i else None, ("user", "assistant")[i % 2], t, 0.0) for i, t in enumerate(texts)]
