@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, DATE_WINDOW_DAYS, KM_PER_DEG, NO_GRID_LATITUDE, POI_RADIUS_KM
 from ..schemas import LOCATED_COLUMNS
+from ..sources.writes import materialize
 from .boxes import box_pad_deg, with_boxes
 
 LOCATED_SALE_COLUMNS = (
@@ -203,6 +204,25 @@ def comparable_sales(
     return dedup_located(matches, ("request_id",)).select("request_id", *LOCATED_COLUMNS, "db_id")
 
 
+def changed_comparables(requests: DataFrame, before: DataFrame, after: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """How many comparable sales each request gains (``added``) and loses (``removed``) from one state of the sales to another.
+
+    Comparables differ only by sales whose located columns occur in one state
+    alone, so no others are matched to requests. Requests without a change are left out.
+    """
+    own = [c for c in LOCATED_COLUMNS if c not in ("country", "latitude", "longitude")]
+    states = before.select(*own, "db_id", F.lit(0).alias("_state")).unionByName(after.select(*own, "db_id", F.lit(1).alias("_state")))
+    held = states.groupBy(*own).agg(F.min("db_id").alias("db_id"), F.min("_state").alias("_first"), F.max("_state").alias("_last"))
+    changed = materialize(held.where("_first = _last"))
+    sides = [
+        comparable_sales(requests, changed.where(F.col("_last") == state), postcodes).select("request_id", F.lit(state).alias("_state"))
+        for state in (0, 1)
+    ]
+    return sides[0].unionByName(sides[1]).groupBy("request_id").agg(
+        F.count_if(F.col("_state") == 1).alias("added"), F.count_if(F.col("_state") == 0).alias("removed")
+    )
+
+
 def dedup_located_sales(sales: DataFrame, postcodes: DataFrame) -> DataFrame:
     """Located sales over the whole table with repeated rows collapsed.
 

@@ -14,7 +14,7 @@ from ..config import dataset_folder
 from ..functions import geo
 from ..operators import boxes, comparables, model, pois, streets, updates
 from ..sources import current_sales, extracts, postcodes, sales
-from ..sources.writes import overwrite, write_once
+from ..sources.writes import materialize, overwrite, write_once
 from . import audits, backtest, maps, valuation
 from .inputs import Inputs
 
@@ -253,6 +253,16 @@ def value_requests_current(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.value_requests(i.requests, current, i.postcodes, i.poi_geometry)
 
 
+def refresh_valuations(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored valuations whose comparable sales the monthly updates changed, and report them."""
+    i = Inputs(spark, folder)
+    stored = value_requests(spark, folder)
+    after = materialize(updates.current_sales_with_ids(i.sales, i.raw("price_paid_updates")))
+    valuations, report = valuation.refresh_valuations(stored, i.requests, i.sales, after, i.postcodes, i.poi_geometry)
+    overwrite(valuations, dataset_folder(spark, folder, "predictions"))
+    return report
+
+
 # ---------------------------------------------------------------- maps
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import model
-from ..operators.comparables import comparable_sales
+from ..operators.comparables import changed_comparables, comparable_sales
 from ..operators.pois import request_point_poi_counts, sales_poi_counts
 from ..sources.writes import materialize
 
@@ -117,3 +117,29 @@ def value_requests(
 ) -> DataFrame:
     """Value every request of the feed."""
     return predictions(fit(requests, sales, postcodes, poi_geometry, checkpoint, distinct), poi_geometry)
+
+
+def refresh_valuations(
+    stored: DataFrame,
+    requests: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    postcodes: DataFrame,
+    poi_geometry: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """Value anew the requests whose comparable sales changed from ``before`` to ``after``.
+
+    ``stored`` has the valuations over the sales ``before``. Returns all valuations,
+    those of other requests as they were, and a report with one row for each
+    request valued anew: its change of comparables, its old and new price and status.
+    """
+    changes = materialize(changed_comparables(requests, before, after, postcodes))
+    stale = requests.join(changes, "request_id", "left_semi")
+    renewed = materialize(value_requests(stale, after, postcodes, poi_geometry))
+    valuations = stored.join(changes, "request_id", "left_anti").unionByName(renewed)
+
+    def outcome(table: DataFrame, when: str) -> DataFrame:
+        return table.select("request_id", F.col("predicted_price").alias(f"{when}_price"), F.col("status").alias(f"{when}_status"))
+
+    report = changes.join(outcome(stored, "old"), "request_id").join(outcome(renewed, "new"), "request_id")
+    return valuations, report.select("request_id", "added", "removed", "old_price", "new_price", "old_status", "new_status")

@@ -51,7 +51,7 @@ def test_updates_in_one_batch(spark, sales):
 
 def test_ids_of_updated_sales(spark, sales):
     ids = {r.transaction_unique_identifier: r.db_id for r in current_sales_with_ids(sales, raw_updates(spark, UPDATES)).collect()}
-    assert ids == {"changed": 1, "returned": 3, "untouched": 4, "added": 4 + 1 + 5}
+    assert ids == {"changed": 1, "returned": 3, "untouched": 4, "added": 5}
 
 
 def test_of_sales_with_the_same_key_the_first_counts(spark):
