@@ -27,8 +27,11 @@ from abode.llm.words import slices, words_of
 ANCHOR_WORDS = 8
 # Words in a shard's index.
 SHARD_WORDS = 300_000
-# Different passages under one anchor that go to an index; beyond that their windows are compared one by one.
+# Different passages under one anchor that go to an index, if they have no more words than a shard; beyond
+# that their windows are compared one by one.
 ANCHOR_PASSAGES = 4096
+# Windows in a passage. Only texts that repeat themselves have longer runs under one anchor; those are cut.
+PASSAGE_WINDOWS = 512
 
 
 def _text_key(text: str | Column) -> Column:
@@ -55,7 +58,7 @@ def _spans(begin: np.ndarray, end: np.ndarray, owner: np.ndarray, n: int) -> pa.
 SPANS = "array<struct<begin: int, end: int>>"
 
 
-def _passages(width: int):
+def _passages(width: int, most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -69,6 +72,8 @@ def _passages(width: int):
                 anchor, owner = _least(hashes, width - ANCHOR_WORDS + 1)[at], words.owner[at]
                 new = np.ones(len(at), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])
+                place = np.arange(len(at))
+                new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % most == 0
                 begin = np.flatnonzero(new)
                 windows = np.diff(np.append(begin, len(at)))
                 first, owner = at[begin], owner[begin]
@@ -190,17 +195,20 @@ def remove_shared_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     """
     keyed = docs.where("doc_id is not null").select("doc_id", _text_key("text").alias("text_key"), "text")
     passages = written(
-        keyed.mapInArrow(_passages(width), "doc_id long, text_key long, first int, windows int, anchor long, content long"), "passages"
+        keyed.mapInArrow(_passages(width, PASSAGE_WINDOWS), "doc_id long, text_key long, first int, windows int, anchor long, content long"), "passages"
     )
     distinct = passages.groupBy("anchor", "content").agg(
         F.min(F.struct("doc_id", "text_key", "first", "windows")).alias("source"), F.max("doc_id").alias("latest")
     )
     anchors = distinct.groupBy("anchor").agg(
-        F.min("source.doc_id").alias("low"), F.max("latest").alias("high"), F.count("*").alias("variants")
+        F.min("source.doc_id").alias("low"), F.max("latest").alias("high"), F.count("*").alias("variants"),
+        F.sum(F.col("source.windows") + width).alias("words"),
     )
-    shared = written(distinct.join(anchors.where("low < high").select("anchor", "variants"), "anchor"), "shared")
+    shared = written(distinct.join(anchors.where("low < high").select("anchor", "variants", "words"), "anchor"), "shared")
 
-    contested = shared.where("variants > 1").withColumn("crowded", F.col("variants") > ANCHOR_PASSAGES)
+    contested = shared.where("variants > 1").withColumn(
+        "crowded", (F.col("variants") > ANCHOR_PASSAGES) | (F.col("words") > SHARD_WORDS)
+    )
     wanted = contested.groupBy(F.col("source.doc_id").alias("doc_id"), F.col("source.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("anchor", "content", "source.first", "source.windows", "crowded")).alias("wanted")
     )

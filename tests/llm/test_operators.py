@@ -119,13 +119,8 @@ def test_texts_with_common_boilerplate_cost_in_proportion(spark, monkeypatch):
     assert cost[1] < 2.5 * cost[0]
 
 
-@pytest.mark.parametrize("most", [4096, 2])
-def test_shared_passages_match_all_windows(spark, monkeypatch, most):
-    monkeypatch.setattr(shared_passages, "ANCHOR_PASSAGES", most)
-    rows = corpus(2)
-    result = remove_shared_passages(frame(spark, rows + ODD))
-    got = {r.doc_id: r for r in result.collect()}
-    assert result.count() == len(rows) + len(ODD)
+def removed_by_all_windows(rows):
+    """Each document's words and which of them a window of an earlier document covers."""
     seen = {}
     for i, text in sorted(rows):
         words = WORD.findall(text)
@@ -135,6 +130,17 @@ def test_shared_passages_match_all_windows(spark, monkeypatch, most):
             gone[s : s + 50] |= seen.get(w, i) < i
         for w in windows:
             seen.setdefault(w, i)
+        yield i, words, gone
+
+
+@pytest.mark.parametrize("most", [4096, 2])
+def test_shared_passages_match_all_windows(spark, monkeypatch, most):
+    monkeypatch.setattr(shared_passages, "ANCHOR_PASSAGES", most)
+    rows = corpus(2)
+    result = remove_shared_passages(frame(spark, rows + ODD))
+    got = {r.doc_id: r for r in result.collect()}
+    assert result.count() == len(rows) + len(ODD)
+    for i, words, gone in removed_by_all_windows(rows):
         assert (got[i].n_words, got[i].n_removed) == (len(words), gone.sum())
         assert got[i].text.split() == [w for w, g in zip(words, gone, strict=True) if not g]
     assert got[900].text is None
@@ -142,6 +148,31 @@ def test_shared_passages_match_all_windows(spark, monkeypatch, most):
     assert got[None].text == "no id at all"
 
 
+@pytest.mark.parametrize("shard_words", [300_000, 500])
+def test_shared_passages_of_texts_that_repeat_themselves(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(shared_passages, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(shared_passages, "PASSAGE_WINDOWS", 64)
+    real = shared_passages._searched
+
+    def checked(width):
+        search = real(width)
+
+        def run(table):
+            assert max(t.count(" ") for t in table.column("text").to_pylist()) < 64 + width
+            return search(table)
+
+        return run
+
+    monkeypatch.setattr(shared_passages, "_searched", checked)
+    rng = random.Random(4)
+    rows = [(i, " ".join(["same"] * rng.randint(40, 900))) for i in range(20)]
+    rows += [(20 + i, " ".join(["a", "b", "c", *["d"] * (i % 3)] * rng.randint(20, 200) + [f"end{i}"] * (i % 2) * 60)) for i in range(20)]
+    got = {r.doc_id: r for r in remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, words, gone in removed_by_all_windows(rows):
+        assert (i, got[i].n_removed) == (i, gone.sum())
+        assert got[i].text.split() == [w for w, g in zip(words, gone, strict=True) if not g]
+
+
 def test_packing_keeps_every_token_once(spark):
     path = jobs.tokenizer_file()
     rows = corpus(3) + ODD[:5] + [(906, "It's THE end. <|endoftext|> Été, naïve! 12 !!! " * 400)]
