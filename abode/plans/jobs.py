@@ -15,7 +15,7 @@ from ..functions import geo
 from ..operators import boxes, comparables, model, pois, streets, updates
 from ..sources import current_sales, extracts, postcodes, sales
 from ..sources.writes import materialize, overwrite, write_once
-from . import audits, backtest, maps, valuation
+from . import audits, backtest, maps, markets, valuation
 from .inputs import Inputs
 
 
@@ -263,6 +263,26 @@ def refresh_valuations(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+# ---------------------------------------------------------------- market
+
+
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly price level of each county, from properties sold more than once."""
+    return markets.repeat_sales_index(Inputs(spark, folder).sales)
+
+
+def poi_kind_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of points of interest go with higher or lower prices nearby."""
+    i = Inputs(spark, folder)
+    return markets.poi_kind_prices(i.sales, i.postcodes, i.features)
+
+
+def national_price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out sales with the prices that one model of all places predicts."""
+    i = Inputs(spark, folder)
+    return markets.national_price_model(i.sales, i.postcodes, pois.postcode_poi_counts(i.postcodes, i.features))
+
+
 # ---------------------------------------------------------------- maps
 
 

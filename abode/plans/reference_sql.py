@@ -850,3 +850,42 @@ ORACLES.update(
         "map_layers": MAP_LAYERS_SQL,
     }
 )
+
+
+# ------------------------------------------------------------------ market
+
+# Every used sale meets every kind, sales without one nearby with a count of 0.
+POI_KIND_PRICES_SQL = (
+    _with(SALES_CTE, POSTCODES_CTE, FEATURE_EDGES_CTE)
+    + _LOCS_CTE
+    + _pair_distances("locs", "latitude, longitude")
+    + f""",
+kinds AS (
+  SELECT * FROM (
+    SELECT osm_type, feature_id, unnest(map_keys(tags)) AS tag_key, unnest(map_values(tags)) AS tag_value FROM feat
+  ) WHERE tag_key IN {_KEYS} AND tag_value IS NOT NULL
+),
+single AS (
+  SELECT postcode, any_value(latitude) AS latitude, any_value(longitude) AS longitude
+  FROM conformed_postcodes GROUP BY postcode HAVING count(*) = 1 AND max(latitude) <> {NO_GRID_LATITUDE}
+),
+used AS (
+  SELECT latitude, longitude,
+         ln(price) - avg(ln(price)) OVER (PARTITION BY property_type, town_city, year(date_of_transfer)) AS relative
+  FROM conformed_sales JOIN single USING (postcode) WHERE price > 0 AND date_of_transfer IS NOT NULL
+),
+counts AS (
+  SELECT latitude, longitude, tag_key, tag_value, count(*) AS c
+  FROM pair_dist JOIN kinds USING (osm_type, feature_id) WHERE distance_m <= 1000.0 GROUP BY ALL
+),
+per_kind AS (SELECT tag_key, tag_value, count(*) AS n_features FROM kinds GROUP BY ALL)
+SELECT k.tag_key, k.tag_value, k.n_features, count(c.c) AS n_near,
+       CASE WHEN min(coalesce(c.c, 0)) < max(coalesce(c.c, 0)) AND max(abs(relative)) > 1e-12
+            THEN corr(coalesce(c.c, 0), relative) END AS correlation
+FROM per_kind k CROSS JOIN used u
+LEFT JOIN counts c ON c.latitude = u.latitude AND c.longitude = u.longitude AND c.tag_key = k.tag_key AND c.tag_value = k.tag_value
+GROUP BY ALL
+"""
+)
+
+ORACLES["poi_kind_prices"] = POI_KIND_PRICES_SQL
