@@ -27,8 +27,9 @@ from abode.llm.words import slices, words_of
 ANCHOR_WORDS = 8
 # Words in a shard's index.
 SHARD_WORDS = 300_000
-# Different passages under one anchor that go to an index, if they have no more words than a shard; beyond
-# that their windows are compared one by one.
+# Different passages under one anchor that go to an index, if they have no more words than two shards; beyond
+# that their windows are compared one by one. So many passages of 50-word windows have at most 92 words each and
+# always fit, unless their texts repeat themselves.
 ANCHOR_PASSAGES = 4096
 # Windows in a passage. Only texts that repeat themselves have longer runs under one anchor; those are cut.
 PASSAGE_WINDOWS = 512
@@ -207,7 +208,7 @@ def remove_shared_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     shared = written(distinct.join(anchors.where("low < high").select("anchor", "variants", "words"), "anchor"), "shared")
 
     contested = shared.where("variants > 1").withColumn(
-        "crowded", (F.col("variants") > ANCHOR_PASSAGES) | (F.col("words") > SHARD_WORDS)
+        "crowded", (F.col("variants") > ANCHOR_PASSAGES) | (F.col("words") > 2 * SHARD_WORDS)
     )
     wanted = contested.groupBy(F.col("source.doc_id").alias("doc_id"), F.col("source.text_key").alias("text_key")).agg(
         F.collect_list(F.struct("anchor", "content", "source.first", "source.windows", "crowded")).alias("wanted")
