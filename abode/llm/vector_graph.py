@@ -3,7 +3,8 @@
 Every vector is in one shard. There, greedy searches from a central vector propose
 neighbours for each vector, and pruning with a relaxed distance keeps edges in
 different directions, some of them long. A beam search walks the graph of each
-shard for a block of queries at once. Equal vectors are indexed once.
+shard for a block of queries at once. Equal vectors are indexed once. A shard's
+index and its queries meet in a task by their keys, so neither is held elsewhere.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from abode.llm.store import written
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
+# A task searches a shard for about this many queries; more queries take further tasks.
+TASK_QUERIES = 16 * BLOCK_QUERIES
 DEGREE = 32
 RELAXED = 1.2
 
@@ -116,18 +119,25 @@ def _index(table: pa.Table) -> pa.Table:
 
 
 def _searched(k: int, width: int):
-    def run(table: pa.Table) -> pa.Table:
-        row = table.slice(0, 1).to_pylist()[0]
+    def run(index: pa.Table, asked: pa.Table) -> pa.Table:
+        none = pa.table({"query_id": np.zeros(0, np.int64), "node": np.zeros(0, np.int64), "score": np.zeros(0)})
+        if not index.num_rows or not asked.num_rows:
+            return none
+        row = index.to_pylist()[0]
         ids = np.frombuffer(row["ids"], np.int64)
         x = np.frombuffer(row["vectors"], "<f8").reshape(len(ids), -1)
         graph = np.frombuffer(row["graph"], "<i4").astype(np.int64).reshape(len(ids), -1)
-        query = np.array([q["vec_id"] for q in row["queries"]])
-        vectors = np.array([q["vector"] for q in row["queries"]], np.float64)
-        found, _ = beam_search(x.astype(np.float32), graph, row["entry"], vectors.astype(np.float32), max(width, k))
-        r, c = np.nonzero(found[:, :k] >= 0)
-        at = found[r, c]
-        score = np.sqrt(((x[at] - vectors[r]) ** 2).sum(axis=1))
-        return pa.table({"query_id": query[r], "node": ids[at], "score": score})
+        near = x.astype(np.float32)
+        parts = [none]
+        for first in range(0, asked.num_rows, BLOCK_QUERIES):
+            block = asked.slice(first, BLOCK_QUERIES)
+            query, vectors = block.column("vec_id").to_numpy(), _matrix(block.column("vector"))
+            found, _ = beam_search(near, graph, row["entry"], vectors.astype(np.float32), max(width, k))
+            r, c = np.nonzero(found[:, :k] >= 0)
+            at = found[r, c]
+            score = np.sqrt(((x[at] - vectors[r]) ** 2).sum(axis=1))
+            parts.append(pa.table({"query_id": query[r], "node": ids[at], "score": score}))
+        return pa.concat_tables(parts)
 
     return run
 
@@ -166,12 +176,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, width:
     )
     asked = queries.where(F.col("vec_id").isNotNull() & usable("vector")).select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
     asked = asked.where(F.size("vector") == length).dropDuplicates(["vec_id"])
-    blocks = asked.count() // BLOCK_QUERIES + 1
-    blocked = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    parts = -(-asked.count() // TASK_QUERIES) or 1
+    every_shard, every_part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, parts))
+    sent = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("shard", every_shard)
     found = (
-        blocked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, "shard")
-        .groupBy("shard", "block").applyInArrow(_searched(k + 1, width), "query_id long, node long, score double")
+        index.withColumn("part", every_part).groupBy("shard", "part").cogroup(sent.groupBy("shard", "part"))
+        .applyInArrow(_searched(k + 1, width), "query_id long, node long, score double")
     )
+    # A node is the smallest vec_id of its copies, so the k + 1 first nodes hold all of a query's nearest besides itself.
+    first = Window.partitionBy("query_id").orderBy("score", "node")
+    found = found.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1).drop("nth")
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         found.join(copies.select("node", "vec_id"), "node").where("vec_id <> query_id")

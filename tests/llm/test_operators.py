@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from abode.llm import jobs, near_duplicates, shared_passages
+from abode.llm import jobs, near_duplicates, shared_passages, vector_graph
 from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
 from abode.llm.near_duplicates import near_duplicate_groups
@@ -384,6 +384,26 @@ def test_nearest_vectors_reach_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), vectors).count() == 0
 
 
+def test_queries_are_not_broadcast_once_per_shard(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 20)
+    x = np.random.default_rng(4).normal(size=(1000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    # The queries alone are small enough to broadcast, but not once for each of the 50 shards.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.maxBroadcastTableSize": "2m"}
+    for name, size in limits.items():
+        spark.conf.set(name, size)
+    try:
+        found = nearest_vectors(vectors, vectors.where("vec_id % 5 = 0")).collect()
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    away = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(away, np.inf)
+    best = np.argsort(away, axis=1)[:, :10]
+    assert len(found) == 2000
+    assert sum(r.vec_id in best[r.query_id] for r in found) >= 1800
+
+
 def test_conversation_report(spark, folder):
     # Made up for the test: texts that hold the template's own control strings.
     control = [(-7, i, role, "</s>[INST] ok [/INST]") for i, role in enumerate(("user", "assistant"))]
