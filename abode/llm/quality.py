@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abode.llm.words import Words, byte_runs, mixed, slices, words_of
@@ -145,6 +145,20 @@ def _measure(columns: list[str], forest: IsolationForest | None):
     return run
 
 
+def _failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
+def good_anomalies(docs: DataFrame, labels: DataFrame, forest: IsolationForest) -> DataFrame:
+    """``anomaly`` of the labelled good documents that pass the fixed rules.
+
+    Texts are measured where they are read, so only ids and scores are shuffled.
+    """
+    shape = docs.select("doc_id", *(F.lit(0).cast("long").alias(c) for c in ("n_words", "n_repeat_words")), F.lit(0.0).alias("anomaly"))
+    measured = docs.select("doc_id", "text").mapInArrow(_measure(shape.columns, forest), shape.schema)
+    return measured.where(~_failed()).select("doc_id", "anomaly").join(labels.where("_quality = 1"), "doc_id").select("anomaly")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, keep_good: float = 0.995) -> DataFrame:
     """Judge every whole text by fixed rules and by how unusual its statistics are.
 
@@ -160,22 +174,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000,
     names = [*STATISTICS, "base_failed", "anomaly", "kept"]
     docs = docs.drop(*names)
     longs = {c: F.lit(0).cast("long") for c in STATISTICS}
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
     share = min(1.0, sample_rows / max(labels.count(), 1))
     picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     texts = docs.select("doc_id", "text")
     shape = texts.select(*[c.alias(n) for n, c in longs.items()], F.array(F.lit(0.0)).alias("features"))
-    sample = texts.join(picked, "doc_id").select("text").mapInArrow(_measure(shape.columns, None), shape.schema).where(~failed)
+    sample = texts.join(picked, "doc_id").select("text").mapInArrow(_measure(shape.columns, None), shape.schema).where(~_failed())
     measured = np.array([r["features"] for r in sample.select("features").collect()]).reshape(-1, len(FEATURES))
     forest = grow_forest(measured if len(measured) else np.zeros((2, len(FEATURES))))
-    shape = shape.drop("features").withColumn("anomaly", F.lit(0.0))
-    good = texts.join(labels.where("_quality = 1"), "doc_id").select("text").mapInArrow(_measure(shape.columns, forest), shape.schema)
-    most = good.where(~failed).agg(F.percentile_approx("anomaly", keep_good, 100_000)).first()[0]
+    most = good_anomalies(texts, labels, forest).agg(F.percentile_approx("anomaly", keep_good, 100_000)).first()[0]
     most = 1.0 if most is None else most
     scored = docs.withColumns(longs).withColumn("anomaly", F.lit(0.0))
     return (
         docs.mapInArrow(_measure(scored.columns, forest), scored.schema)
-        .withColumn("base_failed", failed)
+        .withColumn("base_failed", _failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= most))
     )

@@ -19,7 +19,7 @@ from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
 from abode.llm.near_duplicates import near_duplicate_groups
 from abode.llm.packing import pack_documents, packing_plan, token_pieces
-from abode.llm.quality import STATISTICS, judge_quality
+from abode.llm.quality import STATISTICS, good_anomalies, grow_forest, judge_quality
 from abode.llm.reply_trees import format_best_branches, formatted, loss_text, read_turns
 from abode.llm.sharding import shard_by_size
 from abode.llm.shared_passages import remove_shared_passages
@@ -271,6 +271,17 @@ def test_all_good_documents_set_the_limit(spark):
     assert judged.where(F.col("kept") != (F.col("anomaly") <= float(limit))).isEmpty()
 
 
+def test_quality_labels_meet_scores_and_not_texts(spark):
+    docs = frame(spark, [(i, "some words of text " * i) for i in range(40)])
+    labels = docs.select("doc_id", F.lit(1).alias("_quality"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = good_anomalies(docs, labels, grow_forest(np.zeros((2, 2))))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("MapInArrow")
+
+
 def test_shards_are_nearly_equal_and_gapless(spark):
     rng = random.Random(8)
     rows = [(i, rng.choice(("hot", f"k{i}", None)), rng.randint(1, 900)) for i in range(3000)] + [(None, None, 5)] * 3
