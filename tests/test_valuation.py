@@ -51,6 +51,19 @@ def test_window_edges_and_years_read(spark, postcodes, tmp_path):
     assert pruned
 
 
+def test_pairs_of_request_and_sale_are_not_shuffled(spark, postcodes):
+    sales = materialize(conform_sales(raw_sales(spark, [dict(key=str(n), price=n % 2, day="2019-07-01") for n in range(4)])))
+    requests = valid_requests(_requests(spark, [(n, 52.0, "2019-07-01", "F") for n in range(3)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = comparable_sales(requests, sales, postcodes)
+        assert sorted((r.request_id, r.price) for r in found.collect()) == [(n, price) for n in range(3) for price in (0, 1)]
+        plan = comparable_sales(requests, sales, postcodes)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("SortMergeJoin") < min(plan.index("Exchange"), plan.index("HashAggregate"))
+
+
 def test_empty_sales_can_be_written_and_searched(spark, postcodes, tmp_path):
     sales = write_sales(conform_sales(raw_sales(spark, [])), f"{tmp_path}/sales")
     requests = valid_requests(_requests(spark, [(1, 52.0, "2019-05-01", "F")]))
