@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, MIN_POI_COUNT, NO_GRID_LATITUDE, POI_KEYS, POI_RADIUS_KM
 from ..functions import geo
+from ..sources.writes import materialize
 from .boxes import box_edges, with_boxes
 
 
@@ -175,22 +176,34 @@ def pois_within(
     p = points.select(*key_cols, x.alias("_px"), y.alias("_py")).withColumns(
         {"cx": F.floor(F.col("_px") / r), "cy": F.floor(F.col("_py") / r)}
     )
-    # The edges are few but meet many points, so they are spread over the tasks by cell first.
-    joined = p.join(edge_grid(poi_geometry, r, carry).repartition("cx", "cy"), ["cx", "cy"])
     px, py, x0, y0 = F.col("_px"), F.col("_py"), F.col("cx") * F.lit(r), F.col("cy") * F.lit(r)
     edge = {c: F.col(c) for c in _EDGE}
+
+    def met(features: DataFrame) -> DataFrame:
+        # The edges are few but meet many points, so they are spread over the tasks by cell first.
+        joined = p.join(edge_grid(features, r, carry).repartition("cx", "cy"), ["cx", "cy"])
+        return joined.withColumn("distance_m", geo.segment_distance(px, py, edge))
+
+    # A feature of one edge, such as a point, meets each location once and needs no grouping.
+    single = ~F.col("area") & (F.size("edges_m") == 1)
+    found = [*key_cols, *_FEATURE, "distance_m", *carry]
+    alone = met(poi_geometry.where(single)).where(F.col("distance_m") <= F.lit(r)).select(*found)
     # From the cell's corner up to the point's height, then across to the point.
     up = geo.crosses_upward(edge, x0, y0, py)
     across = geo.crosses_rightward(edge, py, x0, px)
     between = F.when(F.col("area") & F.col("ax").isNotNull(), up.cast("int") + across.cast("int")).otherwise(0)
+    # Edges out of range that do not tell inside from outside are left out before the grouping.
+    edges = met(poi_geometry.where(~single)).withColumn("_turn", (F.col("corner") + between) % 2)
+    edges = edges.where((F.col("distance_m") <= F.lit(r)) | (F.col("_turn") == 1))
     # All edges of a pair meet the point in its one cell, so this needs no further exchange.
-    pairs = joined.groupBy("cx", "cy", *key_cols, *_FEATURE).agg(
-        F.min(geo.segment_distance(px, py, edge)).alias("_edge_m"),
-        (F.sum(F.col("corner") + between) % 2 == 1).alias("_inside"),
+    pairs = edges.groupBy("cx", "cy", *key_cols, *_FEATURE).agg(
+        F.min("distance_m").alias("_edge_m"),
+        (F.sum("_turn") % 2 == 1).alias("_inside"),
         *(F.max(c).alias(c) for c in carry),
     )
     distance = F.when(F.col("_inside"), F.lit(0.0)).otherwise(F.col("_edge_m"))
-    return pairs.select(*key_cols, *_FEATURE, distance.alias("distance_m"), *carry).where(F.col("distance_m") <= F.lit(r))
+    shaped = pairs.withColumn("distance_m", distance).where(F.col("distance_m") <= F.lit(r)).select(*found)
+    return alone.unionByName(shaped)
 
 
 def postcode_locations(postcodes: DataFrame) -> DataFrame:
@@ -298,12 +311,19 @@ def request_point_poi_counts(
 ) -> DataFrame:
     """Features of each request's box within the radius of the request's own point.
 
-    Computed once per distinct request location and joined back.
+    Computed once per distinct request location and joined back. Pairs of location
+    and feature are counted where they are found; only features that cross the box's
+    edge are looked up again.
     """
     centres = requests.select("latitude", "longitude").distinct()
     pairs = pois_within(centres, ["latitude", "longitude"], poi_geometry, radius_km, carry=DEG_ENVELOPE)
-    own = centres.select("*", F.col("latitude").alias("_rlat"), F.col("longitude").alias("_rlon"))
-    counts = counts_in_box(own, pairs, poi_geometry, box_deg).select("latitude", "longitude", "_k")
+    edges = box_edges(F.col("latitude"), F.col("longitude"), box_deg / 2)
+    inside, meets = _envelope_tests(edges)
+    crossing = F.collect_list(F.when(~inside, F.struct("osm_type", "feature_id")))
+    found = materialize(pairs.where(meets).groupBy("latitude", "longitude").agg(F.count_if(inside).alias("_k"), crossing.alias("_crossing")))
+    partly = _touching(found.select("latitude", "longitude", F.inline("_crossing")), poi_geometry, edges)
+    partly = partly.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("_k"))
+    counts = found.drop("_crossing").unionByName(partly).groupBy("latitude", "longitude").agg(F.sum("_k").alias("_k"))
     pts = requests.select("request_id", "latitude", "longitude")
     return pts.join(counts, ["latitude", "longitude"], "left").select(
         "request_id",

@@ -107,6 +107,12 @@ def test_distances_over_many_cells(spark, geometry, points, planar):
     assert sum(d == 0 for d in want.values()) > 150 and len({k for _, k in want}) > 40
 
 
+def test_pairs_with_points_are_not_grouped(spark, geometry, points):
+    table = spark.createDataFrame(points, "point long, latitude double, longitude double")
+    plan = pois_within(table, ["point"], geometry)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 def test_boxes_and_counts(spark, geometry, points, planar):
     shapes = {f[0]: (f[3], [[(v["x"], v["y"]) for v in part] for part in f[4]]) for f in made_up_features()}
     requests = spark.createDataFrame(points, "request_id long, latitude double, longitude double")
