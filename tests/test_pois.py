@@ -3,11 +3,14 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from abode.functions import geo
-from abode.operators.pois import box_pois, pois_within, poi_geometry, request_point_poi_counts, sales_poi_counts
+from abode.operators import nearby
+from abode.operators.pois import box_pois, counts_within, pois_within, poi_geometry, request_point_poi_counts, sales_poi_counts
 from abode.schemas import RAW_FEATURE_SCHEMA
 
 LAT, LON = 52.0, -1.0
@@ -128,3 +131,33 @@ def test_boxes_and_counts(spark, geometry, points, planar):
         assert r.poi_count == max(1, sum(planar[r.sale, k] <= 1000 and (r.request_id, k) in in_box for k in shapes))
     for r in request_point_poi_counts(requests, geometry).collect():
         assert r.poi_count == max(1, sum(planar[r.request_id, k] <= 1000 for k in shapes))
+
+
+def test_crowded_cells_are_shared_out(spark, geometry, monkeypatch):
+    monkeypatch.setattr(nearby, "MOST_ROWS", 7)
+    places = [(i, LAT + i % 10 * 0.0001, LON + i // 10 * 0.0001) for i in range(60)]
+    table = spark.createDataFrame(places, "place long, latitude double, longitude double")
+    pairs = {r.place: r["count"] for r in pois_within(table, ["place"], geometry).groupBy("place").count().collect()}
+    counted = counts_within(table, geometry)
+    assert {r.place: r.poi_count for r in counted.collect()} == {i: pairs.get(i, 0) for i, _, _ in places}
+    assert max(pairs.values()) > 1
+
+
+def test_counts_do_not_depend_on_the_block_size(monkeypatch):
+    """Made-up places, boxes, edges and missed boxes of one cell, counted in one block and in many."""
+    rng = np.random.default_rng(23)
+    n, m = 300, 80
+    centres = rng.uniform(0, 1, (2, 20))[:, rng.integers(0, 20, n)]
+    places = pa.table({"_cy": [0] * n, "_cx": [0] * n, "_px": rng.uniform(0, 1000, n), "_py": rng.uniform(0, 1000, n), "_rlat": centres[0], "_rlon": centres[1]})
+    ends = rng.uniform(-1000, 2000, (4, m))
+    low, high = np.sort(rng.uniform(0, 1, (2, 2, m)), axis=0)
+    edges = pa.table(
+        {"feature": [f"way:{i // 4}" for i in range(m)], "area": [i // 4 % 2 == 0 for i in range(m)], "corner": [0] * m}
+        | dict(zip(nearby.ENDS, ends)) | dict(zip(nearby.ENVELOPE, (low[0], high[0], low[1], high[1])))
+    )
+    missed = pa.table({"feature": [f"way:{i}" for i in range(15)], "_rlat": centres[0, :15], "_rlon": centres[1, :15]})
+    features = pa.concat_tables([edges, missed], promote_options="default")
+    with np.errstate(divide="ignore", invalid="ignore"):
+        whole = nearby._counts(places, features, 1000.0, 0.05)
+        monkeypatch.setattr(nearby, "ENTRIES", 30)
+        assert (nearby._counts(places, features, 1000.0, 0.05) == whole).all() and len(set(whole)) > 3
