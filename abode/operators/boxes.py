@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..config import BOX_DEG, KM_PER_DEG, POI_RADIUS_KM
 
+# A cell with more boxes than this is searched by several tasks.
+MOST_BOXES = 1000
+
 BOX_COLUMNS = ("south", "north", "west", "east", "pad_south", "pad_north", "pad_west", "pad_east")
 
 
@@ -47,3 +50,17 @@ def with_boxes(
 def request_boxes(requests: DataFrame, **params) -> DataFrame:
     """One row per request with both boxes."""
     return with_boxes(requests, **params).select("request_id", *BOX_COLUMNS)
+
+
+def meet_in_cells(boxes: DataFrame, located: DataFrame, most: int = MOST_BOXES) -> DataFrame:
+    """Every row of ``boxes`` with every row of ``located`` in the same grid cell (cy, cx).
+
+    The boxes of a crowded cell are dealt to parts of about ``most``, and what lies in
+    the cell is copied to each part. So the largest task grows with the rows of a cell,
+    not with their product.
+    """
+    cells = boxes.groupBy("cy", "cx").agg(F.ceil(F.count(F.lit(1)) / most).alias("_parts"))
+    dealt = boxes.join(cells, ["cy", "cx"]).withColumn("_part", F.pmod(F.xxhash64(*boxes.columns), "_parts"))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))
+    copied = located.join(cells, ["cy", "cx"]).withColumn("_part", parts)
+    return dealt.drop("_parts").join(copied.drop("_parts"), ["cy", "cx", "_part"]).drop("_part")

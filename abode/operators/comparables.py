@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ..config import BOX_DEG, DATE_WINDOW_DAYS, KM_PER_DEG, NO_GRID_LATITUDE, POI_RADIUS_KM
 from ..schemas import LOCATED_COLUMNS
 from ..sources.writes import materialize
-from .boxes import box_pad_deg, with_boxes
+from .boxes import box_pad_deg, meet_in_cells, with_boxes
 
 # The columns that a sale itself gives to a located sale.
 SALE_COLUMNS = tuple(c for c in LOCATED_COLUMNS if c not in ("country", "latitude", "longitude"))
-# Requests meet sales on cells of this share of the widened box.
+# Requests meet sales and postcodes on cells of this share of the widened box.
 CELLS_ACROSS = 4
 LOCATED_SALE_COLUMNS = (
     "db_id",
@@ -72,9 +72,9 @@ def box_postcodes(
 
     Edges are included and coordinates compare as doubles. Status is not filtered.
     """
-    cell = box_deg + 2 * box_pad_deg(radius_km, km_per_deg)
+    cell = (box_deg + 2 * box_pad_deg(radius_km, km_per_deg)) / CELLS_ACROSS
     boxes = _box_cells(with_boxes(requests, box_deg, radius_km, km_per_deg), cell)
-    joined = boxes.join(_in_cells(_postcode_locations(postcodes), cell), ["cy", "cx"]).where(_in_padded_box())
+    joined = meet_in_cells(boxes, _in_cells(_postcode_locations(postcodes), cell)).where(_in_padded_box())
     return joined.select("request_id", "postcode_db_id", "postcode", "country", "latitude", "longitude")
 
 

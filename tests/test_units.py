@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from abode.functions import geo
 from abode.functions.conform import parse_iso_date, parse_price, parse_transfer_date
 from abode.functions.numbering import number_rows
-from abode.operators import model, pois, streets
+from abode.operators import boxes, comparables, model, pois, streets
 
 
 def test_projection_reference_points(spark):
@@ -128,6 +128,23 @@ def test_street_segments_skip_repeated_nodes(spark):
     assert got == [(1, 1)]
 
 
+def test_crowded_cells_are_dealt_to_parts(spark):
+    crowd = spark.range(50).selectExpr("id as box", "id div 40 as cy", "0L as cx")
+    located = spark.range(6).selectExpr("id as place", "id % 3 as cy", "0L as cx")
+    met = boxes.meet_in_cells(crowd, located, most=4)
+    found = sorted((r.box, r.place) for r in met.collect())
+    assert found == [(b, p) for b in range(50) for p in range(6) if b // 40 == p % 3]
+    assert set(met.columns) == {"box", "place", "cy", "cx"}
+
+
+def test_boxes_of_a_crowded_cell_meet_postcodes_in_parts(spark):
+    requests = spark.range(3).selectExpr("id as request_id", "52.0D as latitude", "-1.0D as longitude")
+    places = spark.sql("SELECT 1L AS db_id, 'AB1 2CD' AS postcode, 'England' AS country, 52.0BD AS latitude, -1.0BD AS longitude")
+    for found in (comparables.box_postcodes(requests, places),):
+        assert sorted(r.request_id for r in found.collect()) == [0, 1, 2]
+        assert "_part" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_relevant_pois_keys_are_case_sensitive(spark):
     rows = [(1, {"Shop": "x"}), (2, {"building": "yes"}), (3, {"shop": "a", "amenity": "b"}), (4, None), (5, {})]
     df = spark.createDataFrame(rows, "feature_id long, tags map<string,string>").withColumns(
