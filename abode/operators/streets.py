@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from ..config import BOX_DEG
 from ..functions.geo import cell_range
-from .boxes import with_boxes
+from .boxes import meet_in_cells, with_boxes
+
+# Boxes meet segments on cells of this share of the box.
+CELLS_ACROSS = 4
 
 
 def street_segments(vertices: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def street_segments(vertices: DataFrame) -> DataFrame:
 
 def street_edges(requests: DataFrame, vertices: DataFrame, box_deg: float = BOX_DEG) -> DataFrame:
     """Every (request, way, seq) segment whose two ends lie in the request's closed box."""
-    size = box_deg
+    size = box_deg / CELLS_ACROSS
     boxes = (
         with_boxes(requests, box_deg)
         .select("request_id", "south", "north", "west", "east")
@@ -59,7 +62,7 @@ def street_edges(requests: DataFrame, vertices: DataFrame, box_deg: float = BOX_
             F.col("west"), F.col("east")
         )
 
-    joined = boxes.join(segs, ["cy", "cx"]).where(
+    joined = meet_in_cells(boxes, segs).where(
         inside("from_latitude", "from_longitude") & inside("to_latitude", "to_longitude")
     )
     return joined.select(

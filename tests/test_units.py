@@ -137,10 +137,14 @@ def test_crowded_cells_are_dealt_to_parts(spark):
     assert set(met.columns) == {"box", "place", "cy", "cx"}
 
 
-def test_boxes_of_a_crowded_cell_meet_postcodes_in_parts(spark):
+def test_boxes_of_a_crowded_cell_meet_segments_and_postcodes_in_parts(spark):
     requests = spark.range(3).selectExpr("id as request_id", "52.0D as latitude", "-1.0D as longitude")
+    vertices = spark.createDataFrame(
+        [(1, i, 10 + i, 52.0, -1.0 + i / 1000, "residential", "A") for i in range(2)],
+        "way_id long, seq long, node_id long, latitude double, longitude double, highway string, name string",
+    )
     places = spark.sql("SELECT 1L AS db_id, 'AB1 2CD' AS postcode, 'England' AS country, 52.0BD AS latitude, -1.0BD AS longitude")
-    for found in (comparables.box_postcodes(requests, places),):
+    for found in (streets.street_edges(requests, vertices), comparables.box_postcodes(requests, places)):
         assert sorted(r.request_id for r in found.collect()) == [0, 1, 2]
         assert "_part" in found._jdf.queryExecution().optimizedPlan().toString()
 
