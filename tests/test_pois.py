@@ -116,6 +116,16 @@ def test_pairs_with_points_are_not_grouped(spark, geometry, points):
     assert plan.index("Join") < plan.index("HashAggregate")
 
 
+def test_points_of_interest_in_boxes_are_not_shuffled(spark, geometry, points):
+    requests = spark.createDataFrame(points, "request_id long, latitude double, longitude double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = box_pois(requests, geometry)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.index("Union") < plan.index("Exchange")
+
+
 def test_boxes_and_counts(spark, geometry, points, planar):
     shapes = {f[0]: (f[3], [[(v["x"], v["y"]) for v in part] for part in f[4]]) for f in made_up_features()}
     requests = spark.createDataFrame(points, "request_id long, latitude double, longitude double")
