@@ -1,6 +1,7 @@
 """Small hand-built cases for the operators, including odd rows."""
 
 import datetime as dt
+import hashlib
 import math
 
 import numpy as np
@@ -85,6 +86,20 @@ def test_feature_touches_box(spark):
     assert got == [c[2] for c in cases]
 
 
+def test_shuffle_keys_are_not_sent(spark):
+    pairs = spark.sql(
+        "SELECT 1L AS request_id, id AS db_id, id AS price, DATE'2019-05-01' AS date_of_transfer, "
+        "52.0BD AS latitude, -1.0BD AS longitude, 1L AS poi_count FROM range(20)"
+    )
+    requests = spark.sql("SELECT 1L AS request_id, 52.0D AS latitude, -1.0D AS longitude, DATE'2019-05-01' AS query_date")
+    rows = model.training_rows(pairs, requests)
+    order = [r.db_id for r in rows.orderBy("position").collect()]
+    assert order == sorted(range(20), key=lambda i: hashlib.md5(f"42:1:{i}".encode()).hexdigest())
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are read from the result down: the ordering key is made above the exchange.
+    assert plan.index("AS _w0") < plan.index("RepartitionByExpression")
+
+
 def test_ridge_matches_numpy(spark):
     rng = np.random.default_rng(7)
     rows = []
