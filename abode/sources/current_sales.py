@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.updates import CURRENT_COLUMNS, KEY, changed_sales, conform_updates, decide_updates, first_sales, last_applied
@@ -74,6 +74,22 @@ def start_current_sales(sales: DataFrame, path: str, buckets: int | None = None)
     _write(first_sales(dealt, "bucket").withColumns(none), path, 1, buckets)
 
 
+def _merged(loaded: DataFrame, decided: DataFrame, buckets: int) -> DataFrame:
+    """The sales after the ``decided`` change records, and those records, dealt to buckets.
+
+    Everything is dealt once. In its bucket, a loaded sale goes if a mark says that its key has an applied record.
+    """
+    last = last_applied(decided)
+    rows = loaded.withColumn("_mark", F.lit(False))
+    marks = last.select(KEY, F.lit(True).alias("_mark"))
+    for more in (marks, changed_sales(last), decided.withColumnRenamed("published_at", "last_published_at")):
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    dealt = rows.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    replaced = F.col(KEY).isNotNull() & F.coalesce(F.max("_mark").over(Window.partitionBy("bucket", KEY)), F.lit(False))
+    kept = F.col("_mark").isNull() | ~(F.col("_mark") | F.col("_replaced"))
+    return dealt.withColumn("_replaced", replaced).where(kept).drop("_mark", "_replaced")
+
+
 def merge_updates(raw_updates: DataFrame, path: str) -> None:
     """Merge those change records into the table at ``path`` that it does not have yet, by row_pos.
 
@@ -96,10 +112,7 @@ def merge_updates(raw_updates: DataFrame, path: str) -> None:
         earlier = _read(spark, folders, touched).where("row_pos is not null").drop("applied")
         records = earlier.withColumnRenamed("last_published_at", "published_at").unionByName(new.drop("bucket"))
         decided = materialize(decide_updates(loaded, records))
-        last = last_applied(decided)
-        state = loaded.join(last.select(KEY), KEY, "left_anti").unionByName(changed_sales(last))
-        rows = state.unionByName(decided.withColumnRenamed("published_at", "last_published_at"), allowMissingColumns=True)
-        _write(rows.withColumn("bucket", _bucket(buckets)).repartition("bucket"), path, int(versions[-1].split("-")[1]) + 1, buckets)
+        _write(_merged(loaded, decided, buckets), path, int(versions[-1].split("-")[1]) + 1, buckets)
 
 
 def current_sales_table(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,10 @@ import os
 import pytest
 from made_up import raw_sales, raw_updates
 
-from abode.operators.updates import apply_updates, current_sales_with_ids, sales_history, unapplied_updates
-from abode.sources.current_sales import current_sales_table, merge_updates, quarantined_updates, start_current_sales
+from abode.operators.updates import (
+    CURRENT_COLUMNS, apply_updates, conform_updates, current_sales_with_ids, decide_updates, first_sales, sales_history, unapplied_updates
+)
+from abode.sources.current_sales import _merged, current_sales_table, merge_updates, quarantined_updates, start_current_sales
 from abode.sources.sales import conform_sales
 from abode.streaming.updates import start_update_stream
 
@@ -41,6 +43,15 @@ def _state(df):
     return {(r[0], r.price, r.record_status, r.last_published_at and r.last_published_at.month) for r in df.collect()}
 
 
+def test_merge_deals_all_sales_once(spark, sales):
+    loaded = first_sales(sales).select(*CURRENT_COLUMNS)
+    decided = decide_updates(loaded, conform_updates(raw_updates(spark, UPDATES)))
+    merged = _merged(loaded, decided, 4)
+    assert _state(merged.where("row_pos is null")) == EXPECTED
+    assert merged.where("row_pos is not null").count() == len({u[0] for u in UPDATES})
+    assert "LeftAnti" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_updates_in_one_batch(spark, sales):
     updates = raw_updates(spark, UPDATES)
     current = apply_updates(sales, updates)
