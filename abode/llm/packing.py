@@ -28,8 +28,8 @@ from abode.functions.numbering import number_rows
 from abode.llm.store import written
 from abode.llm.words import slices
 
-# Words whose ids a worker remembers, and the longest such word in bytes.
-REMEMBERED_WORDS = 1_000_000
+# Words after which a worker forgets those it has not met lately, and the longest word remembered in bytes.
+REMEMBERED_WORDS = 100_000
 REMEMBERED_BYTES = 64
 # Pieces numbered by one task, at most about so many of one length.
 BLOCK_PIECES = 1_000_000
@@ -48,14 +48,21 @@ class WordIds(dict):
     ``The`` and ``the,`` take their ids from ``the``, and a word of small letters
     goes straight to the byte-level model. Words with other characters go to the
     tokenizer unchanged, as it knows control strings by their exact case.
+
+    Words move to ``older`` when there are too many. Those met again come back, the
+    others are forgotten at the next move, so memory stays small and common words stay known.
     """
 
     def __init__(self, model: str):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(model)
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
+        if word in self.older:
+            self[word] = self.older[word]
+            return self[word]
         if word[-1] in _MARKS and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         elif word.isalpha() and word != word.lower():
@@ -74,6 +81,7 @@ class WordIds(dict):
     def of(self, text: bytes) -> bytes:
         """Ids of a whole text."""
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
@@ -82,6 +90,8 @@ def _pieces(model: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Python workers are used again and may still hold what earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         if hash(model) not in _encoders:
             _encoders[hash(model)] = WordIds(model)
         encoder = _encoders[hash(model)]

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from abode.llm import jobs, near_duplicates, shared_passages, vector_graph
+from abode.llm import jobs, near_duplicates, packing, shared_passages, vector_graph
 from abode.llm.language_id import identify_languages
 from abode.llm.mixing import mix_sources
 from abode.llm.near_duplicates import near_duplicate_groups
@@ -194,6 +195,20 @@ def test_packing_keeps_every_token_once(spark):
     assert pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_rare_words_are_forgotten_and_common_ones_kept(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    path = jobs.tokenizer_file()
+    words = packing.WordIds(Path(path).read_text(encoding="utf-8"))
+    for i in range(40):
+        # Made-up words, each in one text only.
+        text = " ".join(["common", *(f"rare{10 * i + k}x" for k in range(10))])
+        ids = np.frombuffer(words.of(text.encode()), "<u4").tolist()
+        assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert b"common" in words
+        assert len(words) + len(words.older) <= 2 * 62
+        assert i < 6 or b"common" in words.older
+
+
 def test_control_strings_keep_the_tokenizer_s_ids(spark):
     # Made-up texts around the tokenizer's own control strings.
     path = jobs.tokenizer_file()
